@@ -1,0 +1,145 @@
+"""Employee, loan and squad jobs."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerframe.operators.arrays import concat_ordered, explode_indexed, pick_positions
+from ledgerframe.operators.constraints import ColumnSpec, TableSpec, check_constraints
+from ledgerframe.operators.measures import score_ratio
+from ledgerframe.operators.rules import due_reminders, label_status, label_threshold
+from ledgerframe.operators.updates import apply_bonus, change_log
+from ledgerframe.session import new_path, publish, read_table
+from ledgerframe.sources.io import write_text_report
+
+# Declared employees table: key, name up to 50 and department up to 30 characters.
+EMPLOYEES_SPEC = TableSpec(
+    key="emp_id",
+    columns=(
+        ColumnSpec("emp_id", "bigint"),
+        ColumnSpec("name", "string", max_length=50),
+        ColumnSpec("department", "string", max_length=30),
+        ColumnSpec("salary", "decimal(18,2)"),
+    ),
+)
+
+BONUS_DEPARTMENT = "HR"
+BONUS_PERCENT = Decimal(10)
+REMINDER_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
+REMINDER_DAYS = 30
+RENT_LIMIT = 60000
+
+
+def department_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raise salaries in department HR by 10%, exact and unrounded; a new snapshot."""
+    e = read_table(spark, tables_dir, "employees").select("emp_id", "department", "salary")
+    return publish(apply_bonus(e, BONUS_DEPARTMENT, BONUS_PERCENT), "employees_bonus")
+
+
+DEPARTMENT_BONUS_SQL = """
+SELECT emp_id, department,
+       CAST(CASE WHEN department = 'HR' THEN salary + salary * 10 / 100 ELSE salary END AS DECIMAL(30,8)) AS salary,
+       COALESCE(department = 'HR', false) AS changed
+FROM employees
+"""
+
+
+def department_bonus_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit line for every employee whose salary was raised."""
+    e = apply_bonus(read_table(spark, tables_dir, "employees").select("emp_id", "department", "salary"),
+                    BONUS_DEPARTMENT, BONUS_PERCENT)
+    return change_log(e, "emp_id", F.lit("Bonus applied to Employee ID: "), F.col("emp_id"))
+
+
+DEPARTMENT_BONUS_MESSAGES_SQL = """
+SELECT emp_id, 'Bonus applied to Employee ID: ' || emp_id AS message FROM employees WHERE department = 'HR'
+"""
+
+
+def employee_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of employees that break its declared key and length constraints."""
+    return check_constraints(read_table(spark, tables_dir, "employees"), EMPLOYEES_SPEC)
+
+
+EMPLOYEE_VIOLATIONS_SQL = """
+SELECT emp_id, 'emp_id' AS column_name, 'null_key' AS violation FROM employees WHERE emp_id IS NULL
+UNION ALL
+SELECT emp_id, 'emp_id', 'duplicate_key' FROM employees WHERE emp_id IS NOT NULL GROUP BY emp_id HAVING count(*) > 1
+UNION ALL
+SELECT emp_id, 'name', 'too_long' FROM employees WHERE length(name) > 50
+UNION ALL
+SELECT emp_id, 'department', 'too_long' FROM employees WHERE length(department) > 30
+"""
+
+
+def loan_due_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reminder lines for loans due by 30 days after 2026-04-01, overdue ones included; written as text."""
+    loans = read_table(spark, tables_dir, "loans").select("loan_id", "customer_name", "due_date")
+    out = publish(due_reminders(loans, REMINDER_AS_OF, REMINDER_DAYS), "loan_reminders")
+    write_text_report(out, new_path(spark, "loan_reminder_lines"), "message")
+    return out
+
+
+LOAN_DUE_REMINDERS_SQL = """
+SELECT loan_id, customer_name, due_date,
+       'Reminder: Loan ID ' || loan_id || ' for ' || COALESCE(customer_name, '') || ' is due on ' || upper(strftime(due_date, '%d-%b-%Y')) AS message
+FROM loans WHERE due_date <= TIMESTAMP '2026-05-01 00:00:00'
+"""
+
+
+def loan_principal_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """textRed for principals up to 60000, textGreen above."""
+    loans = read_table(spark, tables_dir, "loans").select("loan_id", "principal")
+    return label_threshold(loans, "principal", RENT_LIMIT)
+
+
+LOAN_PRINCIPAL_LABEL_SQL = """
+SELECT loan_id, principal, CASE WHEN principal <= 60000 THEN 'textRed' ELSE 'textGreen' END AS label FROM loans
+"""
+
+
+def loan_status_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """green when the status is exactly Ongoing, blue otherwise."""
+    loans = read_table(spark, tables_dir, "loans").select("loan_id", "status")
+    return label_status(loans, "status", {"Ongoing": "green"}, "blue")
+
+
+LOAN_STATUS_LABEL_SQL = """
+SELECT loan_id, status, CASE WHEN status = 'Ongoing' THEN 'green' ELSE 'blue' END AS label FROM loans
+"""
+
+
+def _squads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concat_ordered(read_table(spark, tables_dir, "squads"), "t20", "ranji", "players")
+
+
+def squad_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """T20 list followed by Ranji list for every squad, duplicates kept."""
+    return _squads(spark, tables_dir).select("squad_id", "players")
+
+
+SQUAD_CONCAT_SQL = """
+SELECT squad_id, list_concat(COALESCE(t20, []), COALESCE(ranji, [])) AS players FROM squads
+"""
+
+
+def squad_odd_even(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players at positions 1, 3, 5 and 2, 4, 6 of each joined list."""
+    s = pick_positions(_squads(spark, tables_dir), "players", [1, 3, 5, 2, 4, 6])
+    return s.select("squad_id", "p1", "p3", "p5", "p2", "p4", "p6")
+
+
+def squad_players_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per player of each joined list with its zero-based position."""
+    s = _squads(spark, tables_dir).select("squad_id", "players")
+    return explode_indexed(s, "players", "idx", "name").withColumn("idx", F.col("idx").cast("int"))
+
+
+def squad_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """total / goal with two decimals and a percent sign."""
+    s = read_table(spark, tables_dir, "squads").select("squad_id", "total", "goal")
+    return score_ratio(s).select("squad_id", "score")
