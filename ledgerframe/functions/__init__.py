@@ -3,6 +3,7 @@
 from ledgerframe.functions.auth import basic_auth
 from ledgerframe.functions.text import (
     concat_text,
+    distinct_estimate,
     js_number,
     js_trim,
     path_param,
@@ -15,6 +16,7 @@ from ledgerframe.functions.text import (
 __all__ = [
     "basic_auth",
     "concat_text",
+    "distinct_estimate",
     "js_number",
     "js_trim",
     "path_param",

@@ -87,3 +87,14 @@ def utc_day(ts: Column | str) -> Column:
 def utc_hour(ts: Column | str) -> Column:
     """Start of the UTC hour holding an instant."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
+
+
+def distinct_estimate(c: Column | str, lg_config_k: int = 14) -> Column:
+    """Aggregate: estimated number of distinct values, as a double.
+
+    A mergeable HLL sketch (2^lg_config_k buckets, relative error about 0.8% at
+    the default) is built per partition and merged, so no group's values are
+    gathered in one place. While a group is small the sketch keeps exact hash
+    coupons, so small counts come out exact.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), lg_config_k)).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions import path_param, utc_day
+from ledgerframe.functions import distinct_estimate, path_param, utc_day
 from ledgerframe.operators.access import ALLOWED, PARSED, audit_access, parse_auth_headers
 from ledgerframe.operators.lookups import lookup_by_key, lookup_ignore_case
 from ledgerframe.session import new_path, publish, read_table
@@ -49,10 +49,10 @@ def requests_per_user_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct parsed user names per UTC day (HyperLogLog++, about 1% error)."""
+    """Approximate distinct parsed user names per UTC day (HLL sketch: exact for small days, under 1% error for large ones)."""
     p = parse_auth_headers(_log(spark, tables_dir).select("ts", "header")).where(F.col("status") == PARSED)
     return p.groupBy(utc_day("ts").alias("day_utc")).agg(
-        F.approx_count_distinct("username", 0.01).cast("double").alias("users")
+        distinct_estimate("username").alias("users")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions import utc_day
+from ledgerframe.functions import distinct_estimate, utc_day
 from ledgerframe.operators import activity
 from ledgerframe.operators.measures import convert_currency
 from ledgerframe.session import read_table
@@ -69,8 +69,8 @@ def currency_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_active_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct active users per UTC day (HyperLogLog++, about 1% error)."""
+    """Approximate distinct active users per UTC day (HLL sketch: exact for small days, under 1% error for large ones)."""
     e = _events(spark, tables_dir).select("ts", "user_key")
     return e.groupBy(utc_day("ts").alias("day_utc")).agg(
-        F.approx_count_distinct("user_key", 0.01).cast("double").alias("active")
+        distinct_estimate("user_key").alias("active")
     )
