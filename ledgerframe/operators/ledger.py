@@ -14,7 +14,7 @@ Zero and negative amounts follow the same rules.
 """
 
 from decimal import Decimal
-from typing import Iterator, Tuple
+from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -90,91 +90,117 @@ _ARROW_SCHEMA = pa.schema([(n, _TYPES.get(n, pa.int64())) for n in _FIELDS])
 _FLUSH = 8192
 
 
-def _emit(rows: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
-
-
-def _empty() -> dict:
-    return {n: [] for n in _FIELDS}
-
-
-def _replay_ledger(
-    key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replay one ledger. Rows arrive sorted: its accounts first, then transfers by seq.
-
-    Only the ledger's balances are held in memory; transfers stream through in
-    Arrow batches, so a ledger with many transfers needs no more memory than one
-    with few. Exact copies of a transfer are adjacent and counted once.
+class _LedgerReplay:
+    """Replay state of the ledger being read: its balances and the last transfer seen."""
+
+    def __init__(self, ledger: int):
+        self.ledger = ledger
+        self.balance: dict = {}
+        self.opening: dict = {}
+        self.last_seq = None
+        self.last_tid = None
+
+    def account(self, account_id: int, bal) -> None:
+        self.balance[account_id] = bal
+        self.opening[account_id] = bal
+
+    def transfer(self, tid: int, seq: int, s: int, d: int, a, out: dict) -> None:
+        if tid == self.last_tid and seq == self.last_seq:
+            return
+        if self.last_seq is not None and seq < self.last_seq:
+            raise RuntimeError(f"transfers of ledger {self.ledger} are not in seq order")
+        self.last_tid, self.last_seq = tid, seq
+        balance = self.balance
+        if s not in balance:
+            status = UNKNOWN_SOURCE
+        else:
+            sb = balance[s]
+            if a is None or sb is None or sb < a:
+                status = INSUFFICIENT
+            else:
+                balance[s] = sb - a
+                if d in balance:
+                    db = balance[d]
+                    if db is not None:
+                        balance[d] = db + a
+                    status = APPLIED
+                else:
+                    status = DEBITED_ONLY
+        out["transfer_id"].append(tid)
+        out["seq"].append(seq)
+        out["src"].append(s)
+        out["dst"].append(d)
+        out["amount"].append(a)
+        out["status"].append(status)
+        out["src_bal"].append(balance.get(s))
+        out["dst_bal"].append(balance.get(d))
+        out["dst_known"].append(d in balance)
+        out["ledger"].append(self.ledger)
+
+    def close(self, out: dict) -> None:
+        for aid, closing in self.balance.items():
+            out["account_id"].append(aid)
+            out["opening"].append(self.opening[aid])
+            out["closing"].append(closing)
+            out["ledger"].append(self.ledger)
+
+
+_TRANSFER_COLS = ["ledger", "transfer_id", "seq", "src", "dst", "amount", "status", "src_bal", "dst_bal", "dst_known"]
+_ACCOUNT_COLS = ["ledger", "account_id", "opening", "closing"]
+
+
+def _batch(kind: str, cols: list[str], data: dict) -> pa.RecordBatch:
+    n = len(data["ledger"])
+    arrays = []
+    for f in _ARROW_SCHEMA:
+        if f.name == "kind":
+            arrays.append(pa.array([kind] * n, pa.string()))
+        elif f.name in cols:
+            arrays.append(pa.array(data[f.name], f.type))
+        else:
+            arrays.append(pa.nulls(n, f.type))
+    return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
+
+
+def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay every ledger of one partition, whose rows arrive sorted by
+    (ledger, kind, seq): each ledger's accounts, then its transfers by seq.
+
+    Only the current ledger's balances are held in memory; transfers stream
+    through in Arrow batches, so a ledger with many transfers needs no more
+    memory than one with few. Exact copies of a transfer are adjacent and
+    counted once.
     """
-    ledger = key[0].as_py()
-    balance: dict = {}
-    opening: dict = {}
-    out = _empty()
-    last_seq = None
-    last_tid = None
+    current = None
+    transfers = {c: [] for c in _TRANSFER_COLS}
+    accounts = {c: [] for c in _ACCOUNT_COLS}
     for batch in batches:
         cols = batch.to_pydict()
-        kinds = cols["_kind"]
+        ledgers, kinds = cols["ledger"], cols["_kind"]
         for i in range(batch.num_rows):
+            led = ledgers[i]
+            if current is None or led != current.ledger:
+                if current is not None:
+                    if led < current.ledger:
+                        raise RuntimeError("ledgers are not in sorted order")
+                    current.close(accounts)
+                current = _LedgerReplay(led)
             if kinds[i] == 0:
-                aid = cols["account_id"][i]
-                balance[aid] = cols["bal"][i]
-                opening[aid] = cols["bal"][i]
-                continue
-            tid = cols["transfer_id"][i]
-            seq = cols["seq"][i]
-            if tid == last_tid and seq == last_seq:
-                continue
-            if last_seq is not None and seq < last_seq:
-                raise RuntimeError(f"transfers of ledger {ledger} are not in seq order")
-            last_tid, last_seq = tid, seq
-            s, d, a = cols["src"][i], cols["dst"][i], cols["amt"][i]
-            if s not in balance:
-                status = UNKNOWN_SOURCE
+                current.account(cols["account_id"][i], cols["bal"][i])
             else:
-                sb = balance[s]
-                if a is None or sb is None or sb < a:
-                    status = INSUFFICIENT
-                else:
-                    balance[s] = sb - a
-                    if d in balance:
-                        db = balance[d]
-                        if db is not None:
-                            balance[d] = db + a
-                        status = APPLIED
-                    else:
-                        status = DEBITED_ONLY
-            d_known = d in balance
-            out["kind"].append("transfer")
-            out["ledger"].append(ledger)
-            out["transfer_id"].append(tid)
-            out["seq"].append(seq)
-            out["src"].append(s)
-            out["dst"].append(d)
-            out["amount"].append(a)
-            out["status"].append(status)
-            out["src_bal"].append(balance.get(s))
-            out["dst_bal"].append(balance.get(d))
-            out["dst_known"].append(d_known)
-            for n in ("account_id", "opening", "closing"):
-                out[n].append(None)
-            if len(out["kind"]) >= _FLUSH:
-                yield _emit(out)
-                out = _empty()
-    for aid, closing in balance.items():
-        out["kind"].append("account")
-        out["ledger"].append(ledger)
-        out["account_id"].append(aid)
-        out["opening"].append(opening[aid])
-        out["closing"].append(closing)
-        for n in ("transfer_id", "seq", "src", "dst", "amount", "status", "src_bal", "dst_bal", "dst_known"):
-            out[n].append(None)
-        if len(out["kind"]) >= _FLUSH:
-            yield _emit(out)
-            out = _empty()
-    if out["kind"]:
-        yield _emit(out)
+                current.transfer(cols["transfer_id"][i], cols["seq"][i], cols["src"][i], cols["dst"][i], cols["amt"][i], transfers)
+        if len(transfers["ledger"]) >= _FLUSH:
+            yield _batch("transfer", _TRANSFER_COLS, transfers)
+            transfers = {c: [] for c in _TRANSFER_COLS}
+        if len(accounts["ledger"]) >= _FLUSH:
+            yield _batch("account", _ACCOUNT_COLS, accounts)
+            accounts = {c: [] for c in _ACCOUNT_COLS}
+    if current is not None:
+        current.close(accounts)
+    if transfers["ledger"]:
+        yield _batch("transfer", _TRANSFER_COLS, transfers)
+    if accounts["ledger"]:
+        yield _batch("account", _ACCOUNT_COLS, accounts)
 
 
 def replay_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -189,9 +215,9 @@ def replay_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
 
     Transfers do not commute once one is refused, so a ledger is replayed in
     sequence by one task; ledgers run in parallel. Accounts and transfers are
-    shuffled once on the ledger and sorted by (kind, seq) inside it, and the
-    replay streams each ledger's rows in Arrow batches, holding only that
-    ledger's balances in memory.
+    shuffled once on the ledger and sorted by (ledger, kind, seq) inside each
+    partition; the replay then streams each partition through one Python worker
+    in Arrow batches, holding only the current ledger's balances in memory.
     """
     acc = accounts.select(
         F.col("ledger").cast("bigint").alias("ledger"),
@@ -220,7 +246,7 @@ def replay_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
         .repartition("ledger")
         .sortWithinPartitions("ledger", "_kind", "seq", "transfer_id")
     )
-    return rows.groupBy("ledger").applyInArrow(_replay_ledger, schema=REPLAY_SCHEMA)
+    return rows.mapInArrow(_replay_partition, schema=REPLAY_SCHEMA)
 
 
 def transfer_outcomes(replayed: DataFrame) -> DataFrame:
