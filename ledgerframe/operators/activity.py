@@ -24,8 +24,12 @@ SIGN_UP = "Please sign up."
 _DAY_US = 86_400_000_000
 
 
-def _bucketed(events: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Distinct events (by event_id), hash-partitioned by (key, UTC day of ts)."""
+def _bucketed(events: DataFrame, key: str, cols: list[Column | str]) -> DataFrame:
+    """Distinct events (by event_id), hash-partitioned by (key, UTC day of ts).
+
+    Callers pass only fixed-width columns, so the de-duplication runs as a hash
+    aggregate.
+    """
     return (
         events.select(*cols)
         .withColumn("_day", F.floor(F.unix_micros(F.col("ts")) / _DAY_US))
@@ -51,8 +55,10 @@ def counter_history(events: DataFrame, key: str = "user_key") -> DataFrame:
     (event_id, user_key, ts, seq, counter).
     """
     ev = _bucketed(
-        events.where(F.col("action").isin(INCREMENT, DECREMENT)), key, ["event_id", key, "ts", "seq", "action"]
-    ).withColumn("_d", counter_delta(F.col("action")).cast("bigint"))
+        events.where(F.col("action").isin(INCREMENT, DECREMENT)),
+        key,
+        ["event_id", key, "ts", "seq", counter_delta(F.col("action")).cast("bigint").alias("_d")],
+    )
     local = Window.partitionBy(key, "_day").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     ev = ev.withColumn("_run", F.sum("_d").over(local))
     days = ev.groupBy(key, "_day").agg(F.sum("_d").alias("_tot"))
@@ -66,9 +72,7 @@ def counter_history(events: DataFrame, key: str = "user_key") -> DataFrame:
 def _login_states(events: DataFrame, key: str) -> DataFrame:
     """Distinct events with ``_val`` (login value), ``_after`` (state after the event)
     and ``_before`` (state before it), users starting logged out."""
-    ev = _bucketed(events, key, ["event_id", key, "ts", "seq", "action"]).withColumn(
-        "_val", login_value(F.col("action"))
-    )
+    ev = _bucketed(events, key, ["event_id", key, "ts", "seq", login_value(F.col("action")).alias("_val")])
     ordered = Window.partitionBy(key, "_day").orderBy("ts", "seq")
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     prior = ordered.rowsBetween(Window.unboundedPreceding, -1)
