@@ -90,6 +90,7 @@ def append_rows(
     spec: TableSpec,
     order: str = "seq",
     row_id: str | None = None,
+    materialize=None,
 ) -> tuple[DataFrame, DataFrame]:
     """Insert ``new`` rows into ``table`` under the declared constraints.
 
@@ -101,6 +102,9 @@ def append_rows(
 
     The lowest order per key is an aggregate joined back on the key rather than
     a window, so one key with many candidates does not sort in a single task.
+    ``materialize`` (a function from DataFrame to DataFrame, such as a snapshot
+    writer) is applied to the classified candidates so that both outputs are
+    read from one computation.
     """
     key = spec.key
     reason: Column | None = None
@@ -125,6 +129,8 @@ def append_rows(
             F.when(F.col(order) != F.col("_first"), F.lit("duplicate_key")),
         ),
     )
+    if materialize is not None:
+        cand = materialize(cand)
     names = [c.name for c in spec.columns]
     accepted = cand.where(F.col("_reason").isNull()).select(
         *[F.col(n).cast(c.type).alias(n) for n, c in zip(names, spec.columns)]

@@ -175,15 +175,20 @@ def holder_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     return _merge(spark, tables_dir, as_of)
 
 
-def _append(spark: SparkSession, tables_dir: str):
+def _append(spark: SparkSession, tables_dir: str, materialize=None):
     changes = read_table(spark, tables_dir, "holder_updates")
     cand = changes.where(F.lower(F.col("op")) == "upsert").dropDuplicates(["change_id"])
-    return append_rows(_holders(spark, tables_dir), cand, HOLDERS_SPEC, order="seq", row_id="change_id")
+    return append_rows(
+        _holders(spark, tables_dir), cand, HOLDERS_SPEC, order="seq", row_id="change_id", materialize=materialize
+    )
 
 
 def holder_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Insert new customers from the change feed; constraint breakers go to a rejects table."""
-    extended, rejects = _append(spark, tables_dir)
+    """Insert new customers from the change feed; constraint breakers go to a rejects table.
+
+    The classified candidates are written once and both outputs read from them.
+    """
+    extended, rejects = _append(spark, tables_dir, lambda df: publish(df, "holder_append_candidates"))
     publish(rejects, "holder_append_rejects")
     return publish(extended, "holders_appended")
 
@@ -207,6 +212,21 @@ FROM r2 WHERE COALESCE(reason, CASE WHEN seq <> first_seq THEN 'duplicate_key' E
 """
 
 
+HOLDER_APPEND_SQL = """
+WITH c AS (SELECT DISTINCT * FROM holder_updates WHERE lower(op) = 'upsert'),
+r1 AS (
+  SELECT c.*, CASE WHEN length(name) > 50 THEN 'name_too_long'
+                   WHEN length(is_vip) > 1 THEN 'flag_too_long'
+                   WHEN c.customer_id IN (SELECT customer_id FROM holders) THEN 'duplicate_key' END AS reason
+  FROM c),
+r2 AS (
+  SELECT r1.*, min(CASE WHEN reason IS NULL THEN seq END) OVER (PARTITION BY customer_id) AS first_seq FROM r1)
+SELECT customer_id, name, age, interest_rate, balance, is_vip, false AS appended FROM holders
+UNION ALL
+SELECT customer_id, name, age, interest_rate, balance, is_vip, true FROM r2 WHERE reason IS NULL AND seq = first_seq
+"""
+
+
 def holder_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of holders that break its declared key and length constraints."""
     return check_constraints(_holders(spark, tables_dir), HOLDERS_SPEC)

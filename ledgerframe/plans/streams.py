@@ -22,6 +22,13 @@ def counter_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_counter_state(spark, out)
 
 
+COUNTER_STATE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_key, action FROM ui_events)
+SELECT user_key, CAST(sum(CASE WHEN action = 'increment' THEN 1 WHEN action = 'decrement' THEN -1 ELSE 0 END) AS BIGINT) AS counter
+FROM e GROUP BY user_key
+"""
+
+
 def login_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final login state and greeting per user over the app event stream."""
     out = new_path(spark, "login_state")
@@ -29,6 +36,16 @@ def login_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_login_state(spark, out)
 
 
+LOGIN_STATE_SQL = """
+WITH l AS (SELECT user_key, arg_max(action = 'login', (ts, seq)) AS v FROM ui_events
+           WHERE action IN ('login', 'logout') GROUP BY user_key),
+u AS (SELECT DISTINCT user_key FROM ui_events)
+SELECT u.user_key, COALESCE(l.v, false) AS logged_in,
+       CASE WHEN COALESCE(l.v, false) THEN 'Welcome back' ELSE 'Please sign up.' END AS label
+FROM u LEFT JOIN l ON u.user_key = l.user_key
+"""
+
+
 def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct app events per UTC hour and action, late events included."""
     out = new_path(spark, "hourly_actions")
@@ -36,6 +53,12 @@ def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_hourly_counts(spark, out)
 
 
+HOURLY_ACTION_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, ts, action FROM ui_events)
+SELECT date_trunc('hour', ts) AS hour_start, action, count(*) AS n FROM e GROUP BY 1, 2
+"""
+
+
 def access_audit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access decisions of the request log processed as a stream."""
     out = new_path(spark, "access_audit_stream")

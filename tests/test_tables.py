@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ledgerframe.plans import access, accounts, activity, holders, landed, misc
+from ledgerframe.plans import access, accounts, activity, holders, landed, misc, streams
 
 TABLES = [
     "holders", "holder_updates", "accounts", "transfers", "loans", "employees", "countries",
@@ -26,6 +26,7 @@ CASES = [
     (holders.vip_from_accounts, holders.VIP_FROM_ACCOUNTS_SQL),
     (holders.holder_change_merge, holders.HOLDER_MERGE_SQL),
     (holders.holder_snapshot_as_of, holders.HOLDER_SNAPSHOT_AS_OF_SQL),
+    (holders.holder_append, holders.HOLDER_APPEND_SQL),
     (holders.holder_append_rejects, holders.HOLDER_APPEND_REJECTS_SQL),
     (holders.holder_constraint_violations, holders.HOLDER_VIOLATIONS_SQL),
     (holders.vip_table_load, holders.VIP_TABLE_LOAD_SQL),
@@ -51,6 +52,12 @@ CASES = [
     (misc.loan_principal_label, misc.LOAN_PRINCIPAL_LABEL_SQL),
     (misc.loan_status_label, misc.LOAN_STATUS_LABEL_SQL),
     (misc.squad_concat, misc.SQUAD_CONCAT_SQL),
+    (misc.squad_odd_even, misc.SQUAD_ODD_EVEN_SQL),
+    (misc.squad_players_indexed, misc.SQUAD_PLAYERS_INDEXED_SQL),
+    (streams.counter_state_stream, streams.COUNTER_STATE_SQL),
+    (streams.login_state_stream, streams.LOGIN_STATE_SQL),
+    (streams.hourly_action_counts, streams.HOURLY_ACTION_COUNTS_SQL),
+    (streams.holder_change_stream_merge, holders.HOLDER_MERGE_SQL),
 ]
 
 
