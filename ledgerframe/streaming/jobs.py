@@ -186,29 +186,55 @@ def read_holder_snapshot(spark: SparkSession, out: str, holders: DataFrame) -> D
 def run_transfer_replay(spark: SparkSession, source: StreamSource, accounts: DataFrame, out: str) -> None:
     """Keep closing balances current as transfers arrive, in seq order per ledger.
 
-    Each micro-batch appends its distinct transfers to the transfer log and
-    replays, from the opening balances, every ledger the batch touched, so a
-    transfer that arrives after higher seqs still takes its place in order.
-    Untouched ledgers keep their last balances. A replayed batch rewrites its
-    own log and balance partitions.
+    State lives in three tables under ``out``, each written per micro-batch: the
+    log of distinct transfers, the closing balances of the ledgers a batch
+    replayed, and each such ledger's last applied seq. For a ledger whose new
+    transfers all come after its last applied seq, the batch continues from the
+    stored balances with only the new transfers. A ledger that receives a
+    transfer at or below its last applied seq (a late arrival or a redelivery)
+    is replayed from its opening balances over its whole log, so the late
+    transfer takes its place in order and later outcomes are revised. A
+    replayed batch rewrites exactly its own partitions and reads only earlier
+    ones, so a restart never applies a transfer twice.
     """
+    bal_schema = "account_id bigint, ledger bigint, closing_balance decimal(18,2)"
+    led_schema = "ledger bigint, last_seq bigint"
 
     def apply(batch: DataFrame, bid: int) -> None:
         write_batch_part(batch.dropDuplicates(["transfer_id"]), f"{out}/log", bid)
-        log = spark.read.parquet(f"{out}/log").where(F.col("_batch") <= bid).drop("_batch")
-        touched = spark.read.parquet(f"{out}/log/_batch={bid}").select("ledger").distinct()
-        tr = log.join(touched, "ledger", "left_semi")
-        acc = accounts.join(touched, "ledger", "left_semi")
-        replayed = replay_transfers(acc, tr).persist()
+        new = spark.read.parquet(f"{out}/log/_batch={bid}")
+        earlier = F.col("_batch") < bid
+        applied = latest_per_key(read_parts(spark, f"{out}/ledgers", led_schema).where(earlier), ["ledger"], ["last_seq"])
+        touched = (
+            new.groupBy("ledger").agg(F.min("seq").alias("_first"))
+            .join(applied, "ledger", "left")
+            .select("ledger", F.coalesce(F.col("_first") <= F.col("last_seq"), F.lit(False)).alias("_late"))
+            .persist()
+        )
+        late = touched.where("_late").select("ledger")
+        onward = touched.where("NOT _late").select("ledger")
+        current = latest_per_key(read_parts(spark, f"{out}/balances", bal_schema).where(earlier), ["account_id"], ["closing_balance"])
+        acc_onward = (
+            accounts.join(onward, "ledger", "left_semi")
+            .join(current, "account_id", "left")
+            .select("account_id", "ledger", F.coalesce("closing_balance", "balance").alias("balance"))
+        )
+        acc_late = accounts.join(late, "ledger", "left_semi").select("account_id", "ledger", "balance")
+        history = spark.read.parquet(f"{out}/log").where(F.col("_batch") <= bid).drop("_batch")
+        tr = new.join(onward, "ledger", "left_semi").unionByName(history.join(late, "ledger", "left_semi"))
+        replayed = replay_transfers(acc_onward.unionByName(acc_late), tr).persist()
         check_ledgers(replayed, accounts)
-        write_batch_part(closing_balances(replayed), f"{out}/balances", bid)
+        write_batch_part(closing_balances(replayed).drop("opening_balance"), f"{out}/balances", bid)
+        last = replayed.where(F.col("kind") == "transfer").groupBy("ledger").agg(F.max("seq").alias("last_seq"))
+        write_batch_part(last, f"{out}/ledgers", bid)
         replayed.unpersist()
+        touched.unpersist()
 
     run_available(_stream(spark, source).writeStream.foreachBatch(apply), f"{out}/_checkpoint")
 
 
 def read_transfer_balances(spark: SparkSession, out: str, accounts: DataFrame) -> DataFrame:
-    schema = "account_id bigint, ledger bigint, opening_balance decimal(18,2), closing_balance decimal(18,2)"
+    schema = "account_id bigint, ledger bigint, closing_balance decimal(18,2)"
     cur = latest_per_key(read_parts(spark, f"{out}/balances", schema), ["account_id"], ["closing_balance"])
     a = accounts.select("account_id", "ledger", F.col("balance").alias("opening_balance"))
     j = a.join(cur, "account_id", "left")

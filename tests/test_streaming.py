@@ -111,3 +111,35 @@ def test_transfer_stream_late_seq_takes_its_place(spark, tmp_path):
     got = {r.account_id: r.closing_balance for r in jobs.read_transfer_balances(spark, out, acc).collect()}
     want = {r.account_id: r.closing_balance for r in closing_balances(replay_transfers(acc, spark.createDataFrame(tr, schema))).collect()}
     assert got == want == {1: Decimal("90"), 2: Decimal("10"), 3: Decimal("5")}
+
+
+def test_transfer_stream_continues_and_revises(spark, tmp_path):
+    acc = spark.createDataFrame(
+        [(1, 0, Decimal("100")), (2, 0, Decimal("0")), (3, 1, Decimal("50")), (4, 1, None), (5, 2, Decimal("7"))],
+        "account_id bigint, ledger bigint, balance decimal(18,2)",
+    )
+    schema = "transfer_id bigint, ledger bigint, seq bigint, src bigint, dst bigint, amount decimal(18,2)"
+    tr = [
+        (1, 0, 10, 1, 2, Decimal("60")),
+        (2, 1, 11, 3, 4, Decimal("20")),
+        (3, 0, 12, 1, 2, Decimal("60")),
+        (4, 1, 13, 3, 9, Decimal("20")),
+        (5, 0, 14, 2, 1, Decimal("10")),
+        (3, 0, 12, 1, 2, Decimal("60")),
+        (6, 1, 9, 3, 3, Decimal("50")),
+        (7, 0, 8, 2, 1, Decimal("5")),
+        (8, 1, 20, 3, 4, Decimal("10")),
+    ]
+    src = str(tmp_path / "transfers")
+    out = str(tmp_path / "balances")
+    source = StreamSource(src, "*.parquet", max_files_per_trigger=1)
+    all_tr = spark.createDataFrame(tr, schema)
+    for i in range(0, len(tr), 2):
+        land(spark, tr[i:i + 2], schema, src, 1)
+        jobs.run_transfer_replay(spark, source, acc, out)
+        seen = spark.createDataFrame(tr[: i + 2], schema)
+        got = {r.account_id: r.closing_balance for r in jobs.read_transfer_balances(spark, out, acc).collect()}
+        want = {r.account_id: r.closing_balance for r in closing_balances(replay_transfers(acc, seen)).collect()}
+        assert got == want
+    final = {r.account_id: r.closing_balance for r in closing_balances(replay_transfers(acc, all_tr)).collect()}
+    assert got == final
