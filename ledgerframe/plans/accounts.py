@@ -11,6 +11,7 @@ from ledgerframe.functions import utc_day
 from ledgerframe.operators.constraints import duplicate_keys
 from ledgerframe.operators.ledger import (
     DEBITED_ONLY,
+    INSUFFICIENT,
     UNKNOWN_SOURCE,
     check_ledgers,
     closing_balances,
@@ -168,6 +169,19 @@ def ledger_money_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def transfer_refusals_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose transfers were refused for funds in the ordered replay.
+
+    One row per source account with at least one insufficient transfer: the
+    number of such transfers and their total amount (NULL amounts left out).
+    Accounts that keep bouncing payments show up at the top when sorted by n.
+    """
+    o = transfer_outcomes(replay(spark, tables_dir)).where(F.col("status") == INSUFFICIENT)
+    return o.groupBy(F.col("src").alias("account_id"), "ledger").agg(
+        F.count(F.lit(1)).alias("n_refused"), F.sum("amount").cast("decimal(28,2)").alias("refused_total")
+    )
+
+
 def hot_accounts_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten accounts taking part in the most distinct transfers (ties by smaller id)."""
     t = read_table(spark, tables_dir, "transfers")

@@ -126,3 +126,54 @@ def test_daily_users_within_five_percent(spark, tables):
     got = {r.day_utc: r.users for r in access.daily_users_approx(spark, folder).collect()}
     assert set(got) == set(days)
     assert all(abs(got[d] - len(u)) <= 0.05 * len(u) for d, u in days.items())
+
+
+def sequential_replay(folder):
+    """The replay as a plain loop over all distinct transfers in seq order."""
+    import pyarrow.parquet as pq
+
+    acc = pq.read_table(f"{folder}/accounts.parquet").to_pylist()
+    tr = pq.read_table(f"{folder}/transfers.parquet").to_pylist()
+    bal = {a["account_id"]: a["balance"] for a in acc}
+    led = {a["account_id"]: a["ledger"] for a in acc}
+    seen, out = set(), {}
+    for t in sorted(tr, key=lambda t: t["seq"]):
+        if t["transfer_id"] in seen:
+            continue
+        seen.add(t["transfer_id"])
+        s, d, a = t["src"], t["dst"], t["amount"]
+        s_ok = s in bal and led[s] == t["ledger"]
+        d_ok = d in bal and led[d] == t["ledger"]
+        if not s_ok:
+            status = "unknown_source"
+        elif a is None or bal[s] is None or bal[s] < a:
+            status = "insufficient"
+        else:
+            bal[s] -= a
+            if d_ok:
+                if bal[d] is not None:
+                    bal[d] += a
+                status = "applied"
+            else:
+                status = "debited_only"
+        out[t["transfer_id"]] = (status, bal[s] if s_ok else None, bal[d] if d_ok else None, t)
+    return out, bal
+
+
+def test_replay_jobs_match_sequential_loop(spark, tables):
+    folder, _ = tables
+    out, bal = sequential_replay(folder)
+    got = {r.transfer_id: (r.status, r.src_balance, r.dst_balance) for r in accounts.transfer_replay_outcomes(spark, folder).collect()}
+    assert got == {k: v[:3] for k, v in out.items()}
+    closing = {r.account_id: r.closing_balance for r in accounts.transfer_replay_balances(spark, folder).collect()}
+    assert closing == bal
+    streamed = {r.account_id: r.closing_balance for r in streams.transfer_stream_replay(spark, folder).collect()}
+    assert streamed == bal
+    refused = {}
+    for status, _, _, t in out.values():
+        if status == "insufficient":
+            n, total = refused.get(t["src"], (0, None))
+            amt = t["amount"]
+            refused[t["src"]] = (n + 1, total if amt is None else (total or 0) + amt)
+    got_refused = {r.account_id: (r.n_refused, r.refused_total) for r in accounts.transfer_refusals_by_account(spark, folder).collect()}
+    assert got_refused == refused
