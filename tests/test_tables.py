@@ -177,3 +177,48 @@ def test_replay_jobs_match_sequential_loop(spark, tables):
             refused[t["src"]] = (n + 1, total if amt is None else (total or 0) + amt)
     got_refused = {r.account_id: (r.n_refused, r.refused_total) for r in accounts.transfer_refusals_by_account(spark, folder).collect()}
     assert got_refused == refused
+
+
+def parse_header(h):
+    """Basic credentials read with the standard library: (status, user)."""
+    import base64
+    import re
+
+    if h is None or not h.startswith("Basic "):
+        return "missing_or_invalid", None
+    rest = h[6:]
+    if not re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", rest) or len(rest) % 4 == 1:
+        return "bad_encoding", None
+    text = base64.b64decode(rest + "=" * (-len(rest) % 4)).decode("utf-8", "replace")
+    if ":" not in text:
+        return "bad_format", None
+    return "parsed", text.split(":", 1)[0]
+
+
+def test_access_jobs_match_standard_library(spark, tables):
+    import pyarrow.parquet as pq
+
+    folder, _ = tables
+    roles = {u["username"]: u["roles"] for u in pq.read_table(f"{folder}/user_roles.parquet").to_pylist()}
+    parsed, audit, daily, per_user = {}, {}, Counter(), {}
+    for r in pq.read_table(f"{folder}/request_log.parquet").to_pylist():
+        status, user = parse_header(r["header"])
+        if status != "parsed" or user not in roles:
+            decision = "unauthenticated"
+        elif r["path"].split("?", 1)[0] == "/countries":
+            decision = "allowed" if roles[user] and "USER" in roles[user] else "forbidden"
+        else:
+            decision = "allowed"
+        parsed[r["request_id"]] = (status, user)
+        audit[r["request_id"]] = (user, decision)
+        day = r["ts"].astimezone(dt.timezone.utc).date()
+        daily[(day, decision)] += 1
+        if status == "parsed":
+            n, ok = per_user.get((day, user), (0, 0))
+            per_user[(day, user)] = (n + 1, ok + (decision == "allowed"))
+    assert {r.request_id: (r.status, r.username) for r in access.auth_header_parse(spark, folder).collect()} == parsed
+    assert {r.request_id: (r.username, r.decision) for r in access.access_audit(spark, folder).collect()} == audit
+    assert {r.request_id: (r.username, r.decision) for r in streams.access_audit_stream(spark, folder).collect()} == audit
+    assert {(r.day_utc, r.decision): r.n for r in access.access_decisions_daily(spark, folder).collect()} == dict(daily)
+    got = {(r.day_utc, r.username): (r.n, r.n_allowed) for r in access.requests_per_user_daily(spark, folder).collect()}
+    assert got == per_user
