@@ -15,11 +15,11 @@ from ledgerframe.operators.ledger import (
     UNKNOWN_SOURCE,
     check_ledgers,
     closing_balances,
-    replay_transfers,
     transfer_funds,
     transfer_message,
     transfer_outcomes,
 )
+from ledgerframe.operators.ledger_split import replay_transfers_split
 from ledgerframe.operators.measures import approx_quantiles
 from ledgerframe.operators.updates import accrue_interest, change_log
 from ledgerframe.session import new_path, publish, read_table
@@ -100,15 +100,23 @@ FROM accounts a, s
 """
 
 
+# Ledgers with more transfers than this are replayed in parallel chunks
+# (session setting ``ledgerframe.replay.chunkSize``).
+LEDGER_CHUNK = 5_000_000
+
+
 def replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every distinct transfer per ledger in seq order, once, as a written table.
 
-    Outcomes and closing balances are read from this one materialized run. The
-    run fails if a transfer names an account of another ledger.
+    Outcomes and closing balances are read from this one materialized run. A
+    ledger larger than the chunk size is split into chunks replayed in parallel
+    and corrected to the exact sequential result. The run fails if a transfer
+    names an account of another ledger.
     """
     accounts = _accounts(spark, tables_dir)
     transfers = read_table(spark, tables_dir, "transfers")
-    replayed = publish(replay_transfers(accounts, transfers), "transfer_replay")
+    chunk = int(spark.conf.get("ledgerframe.replay.chunkSize", str(LEDGER_CHUNK)))
+    replayed = publish(replay_transfers_split(accounts, transfers, chunk), "transfer_replay")
     check_ledgers(replayed, accounts)
     return replayed
 

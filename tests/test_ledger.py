@@ -128,3 +128,30 @@ def test_replay_equals_sequential_loop(spark, balances, moves):
     assert {x.transfer_id: x.status for x in transfer_outcomes(r).collect()} == want_status
     assert {x.account_id: x.closing_balance for x in closing_balances(r).collect()} == want_bal
     r.unpersist()
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    balances=st.lists(money, min_size=1, max_size=5),
+    moves=st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), money, st.integers(0, 1)), min_size=1, max_size=25),
+    chunk=st.integers(1, 6),
+)
+def test_split_replay_equals_sequential_loop(spark, balances, moves, chunk):
+    from ledgerframe.operators.ledger_split import replay_transfers_split
+
+    accounts = [(i, 0, b) for i, b in enumerate(balances)]
+    transfers = []
+    for n, (s, d, a, dup) in enumerate(moves):
+        t = (n, 0, 3 * n + 1, s, d, a)
+        transfers.append(t)
+        if dup:
+            transfers.append(t)
+    acc = spark.createDataFrame(accounts + [(50, 1, D("5.00"))], ACC)
+    tr = spark.createDataFrame(transfers + [(900, 1, 7, 50, 50, D("1.00"))], TR)
+    r = replay_transfers_split(acc, tr, chunk_size=chunk)
+    want_status, want_bal = sequential(accounts + [(50, 1, D("5.00"))], transfers + [(900, 1, 7, 50, 50, D("1.00"))])
+    assert {x.transfer_id: x.status for x in transfer_outcomes(r).collect()} == want_status
+    assert {x.account_id: x.closing_balance for x in closing_balances(r).collect()} == want_bal
+    got = {x.transfer_id: (x.src_balance, x.dst_balance) for x in transfer_outcomes(r).collect()}
+    plain = {x.transfer_id: (x.src_balance, x.dst_balance) for x in transfer_outcomes(replay_transfers(acc, tr)).collect()}
+    assert got == plain

@@ -222,3 +222,16 @@ def test_access_jobs_match_standard_library(spark, tables):
     assert {(r.day_utc, r.decision): r.n for r in access.access_decisions_daily(spark, folder).collect()} == dict(daily)
     got = {(r.day_utc, r.username): (r.n, r.n_allowed) for r in access.requests_per_user_daily(spark, folder).collect()}
     assert got == per_user
+
+
+def test_split_replay_job_matches_sequential_loop(spark, tables):
+    folder, _ = tables
+    out, bal = sequential_replay(folder)
+    spark.conf.set("ledgerframe.replay.chunkSize", "40")
+    try:
+        got = {r.transfer_id: (r.status, r.src_balance, r.dst_balance) for r in accounts.transfer_replay_outcomes(spark, folder).collect()}
+        closing = {r.account_id: r.closing_balance for r in accounts.transfer_replay_balances(spark, folder).collect()}
+    finally:
+        spark.conf.unset("ledgerframe.replay.chunkSize")
+    assert got == {k: v[:3] for k, v in out.items()}
+    assert closing == bal
