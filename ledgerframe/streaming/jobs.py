@@ -203,32 +203,43 @@ def run_transfer_replay(spark: SparkSession, source: StreamSource, accounts: Dat
     def apply(batch: DataFrame, bid: int) -> None:
         write_batch_part(batch.dropDuplicates(["transfer_id"]), f"{out}/log", bid)
         new = spark.read.parquet(f"{out}/log/_batch={bid}")
-        earlier = F.col("_batch") < bid
-        applied = latest_per_key(read_parts(spark, f"{out}/ledgers", led_schema).where(earlier), ["ledger"], ["last_seq"])
-        touched = (
-            new.groupBy("ledger").agg(F.min("seq").alias("_first"))
-            .join(applied, "ledger", "left")
-            .select("ledger", F.coalesce(F.col("_first") <= F.col("last_seq"), F.lit(False)).alias("_late"))
-            .persist()
-        )
-        late = touched.where("_late").select("ledger")
-        onward = touched.where("NOT _late").select("ledger")
-        current = latest_per_key(read_parts(spark, f"{out}/balances", bal_schema).where(earlier), ["account_id"], ["closing_balance"])
-        acc_onward = (
-            accounts.join(onward, "ledger", "left_semi")
-            .join(current, "account_id", "left")
-            .select("account_id", "ledger", F.coalesce("closing_balance", "balance").alias("balance"))
-        )
-        acc_late = accounts.join(late, "ledger", "left_semi").select("account_id", "ledger", "balance")
-        history = spark.read.parquet(f"{out}/log").where(F.col("_batch") <= bid).drop("_batch")
-        tr = new.join(onward, "ledger", "left_semi").unionByName(history.join(late, "ledger", "left_semi"))
-        replayed = replay_transfers(acc_onward.unionByName(acc_late), tr).persist()
+        touched = None
+        if bid == 0:
+            # No earlier state: every ledger starts from its opening balances.
+            acc_in, tr = accounts.select("account_id", "ledger", "balance"), new
+        else:
+            earlier = F.col("_batch") < bid
+            applied = latest_per_key(
+                read_parts(spark, f"{out}/ledgers", led_schema).where(earlier), ["ledger"], ["last_seq"]
+            )
+            touched = (
+                new.groupBy("ledger").agg(F.min("seq").alias("_first"))
+                .join(applied, "ledger", "left")
+                .select("ledger", F.coalesce(F.col("_first") <= F.col("last_seq"), F.lit(False)).alias("_late"))
+                .persist()
+            )
+            late = touched.where("_late").select("ledger")
+            onward = touched.where("NOT _late").select("ledger")
+            current = latest_per_key(
+                read_parts(spark, f"{out}/balances", bal_schema).where(earlier), ["account_id"], ["closing_balance"]
+            )
+            acc_onward = (
+                accounts.join(onward, "ledger", "left_semi")
+                .join(current, "account_id", "left")
+                .select("account_id", "ledger", F.coalesce("closing_balance", "balance").alias("balance"))
+            )
+            acc_late = accounts.join(late, "ledger", "left_semi").select("account_id", "ledger", "balance")
+            history = spark.read.parquet(f"{out}/log").where(F.col("_batch") <= bid).drop("_batch")
+            acc_in = acc_onward.unionByName(acc_late)
+            tr = new.join(onward, "ledger", "left_semi").unionByName(history.join(late, "ledger", "left_semi"))
+        replayed = replay_transfers(acc_in, tr).persist()
         check_ledgers(replayed, accounts)
         write_batch_part(closing_balances(replayed).drop("opening_balance"), f"{out}/balances", bid)
         last = replayed.where(F.col("kind") == "transfer").groupBy("ledger").agg(F.max("seq").alias("last_seq"))
         write_batch_part(last, f"{out}/ledgers", bid)
         replayed.unpersist()
-        touched.unpersist()
+        if touched is not None:
+            touched.unpersist()
 
     run_available(_stream(spark, source).writeStream.foreachBatch(apply), f"{out}/_checkpoint")
 
