@@ -1,6 +1,6 @@
 """Run one job over a folder of Parquet tables and write its result.
 
-    spark-submit -m ledgerframe <job> <tables_dir> <output_path>
+    spark-submit --py-files ledgerframe.zip ledgerframe/__main__.py <job> <tables_dir> <output_path>
     python -m ledgerframe <job> <tables_dir> <output_path>
 
 The job is any public function of the ``ledgerframe.plans`` modules, for
