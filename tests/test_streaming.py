@@ -143,3 +143,45 @@ def test_transfer_stream_continues_and_revises(spark, tmp_path):
         assert got == want
     final = {r.account_id: r.closing_balance for r in closing_balances(replay_transfers(acc, all_tr)).collect()}
     assert got == final
+
+
+def test_access_and_posts_streams_resume_without_loss_or_repeats(spark, tmp_path):
+    import base64
+
+    from ledgerframe.operators.access import audit_access
+    from ledgerframe.sources.landed import read_json_records
+
+    # Credentials and posts below are made up for the test.
+    roles = spark.createDataFrame([("user", ["USER"]), ("admin", ["ADMIN"])], "username string, roles array<string>")
+    hdr = {u: "Basic " + base64.b64encode(f"{u}:pw".encode()).decode() for u in ("user", "admin", "ghost")}
+    log_schema = "request_id bigint, ts timestamp, method string, path string, header string"
+    t = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    log = [(i, t, "GET", ["/countries", "/hello", "/countries/in"][i % 3], [hdr["user"], hdr["admin"], hdr["ghost"], None][i % 4])
+           for i in range(40)]
+    src, out = str(tmp_path / "log"), str(tmp_path / "audit")
+    source = StreamSource(src, "*.parquet", max_files_per_trigger=1)
+    land(spark, log[:15], log_schema, src, 3)
+    jobs.run_access_audit(spark, source, roles, out)
+    land(spark, log[15:], log_schema, src, 3)
+    jobs.run_access_audit(spark, source, roles, out)
+    got = sorted(tuple(r) for r in jobs.read_access_audit(spark, out).collect())
+    want = sorted(tuple(r) for r in audit_access(spark.createDataFrame(log, log_schema), roles)
+                  .select("request_id", "username", "decision").collect())
+    assert got == want and len(got) == 40
+
+    file_schema = "file_id bigint, path string, format string, landed_at timestamp, content string"
+    files = [(i, f"p{i}.json", "json", t, '[{"id": %d, "userId": 1, "title": "t"}, {"id": "x"}]' % i) for i in range(6)]
+    files.append((6, "bad.json", "json", t, '[{"id": 1'))
+    files.append((7, "c.xml", "xml", t, "<beans/>"))
+    fsrc, fout = str(tmp_path / "files"), str(tmp_path / "posts")
+    fsource = StreamSource(fsrc, "*.parquet", max_files_per_trigger=1)
+    land(spark, files[:3], file_schema, fsrc, 3)
+    jobs.run_posts_ingest(spark, fsource, fout)
+    land(spark, files[3:], file_schema, fsrc, 2)
+    jobs.run_posts_ingest(spark, fsource, fout)
+    got = sorted(tuple(r) for r in jobs.read_posts(spark, fout).collect())
+    frame = spark.createDataFrame(files, file_schema).where("format = 'json'")
+    assert got == sorted(tuple(r) for r in read_json_records(frame).collect())
+    assert len(got) == 12
+    quarantined = [r.file_id for r in spark.read.parquet(f"{fout}/quarantine").collect()]
+    assert quarantined == [6]
