@@ -190,6 +190,16 @@ def transfer_refusals_by_account(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def overdrawn_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose balance is below zero after the ordered replay, with both balances.
+
+    Negative amounts can overdraw a destination, and some accounts open negative;
+    this lists every account that ends the replay in the red.
+    """
+    b = closing_balances(replay(spark, tables_dir))
+    return b.where(F.col("closing_balance") < 0).select("account_id", "ledger", "opening_balance", "closing_balance")
+
+
 def hot_accounts_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten accounts taking part in the most distinct transfers (ties by smaller id)."""
     t = read_table(spark, tables_dir, "transfers")

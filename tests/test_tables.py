@@ -177,6 +177,8 @@ def test_replay_jobs_match_sequential_loop(spark, tables):
             refused[t["src"]] = (n + 1, total if amt is None else (total or 0) + amt)
     got_refused = {r.account_id: (r.n_refused, r.refused_total) for r in accounts.transfer_refusals_by_account(spark, folder).collect()}
     assert got_refused == refused
+    red = {r.account_id: r.closing_balance for r in accounts.overdrawn_accounts(spark, folder).collect()}
+    assert red == {a: b for a, b in bal.items() if b is not None and b < 0}
 
 
 def parse_header(h):
