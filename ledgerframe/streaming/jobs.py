@@ -16,7 +16,7 @@ from ledgerframe.operators.access import audit_access
 from ledgerframe.operators.activity import counter_delta, login_label, login_value
 from ledgerframe.operators.changes import latest_changes, merge_latest
 from ledgerframe.operators.ledger import check_ledgers, closing_balances, replay_transfers
-from ledgerframe.sources.landed import parse_post_files, read_json_records
+from ledgerframe.sources.landed import parse_post_files, post_records
 from ledgerframe.streaming.runner import (
     StreamSource,
     latest_per_key,
@@ -132,11 +132,11 @@ def run_posts_ingest(spark: SparkSession, source: StreamSource, out: str) -> Non
     files = _stream(spark, source).where(F.col("format") == "json")
 
     def ingest(batch: DataFrame, bid: int) -> None:
-        batch = batch.persist()
-        write_batch_part(read_json_records(batch), f"{out}/posts", bid)
-        bad = parse_post_files(batch).where(~F.col("_valid")).select("file_id", "path", "format", "landed_at")
+        parsed = parse_post_files(batch).drop("content").persist()
+        write_batch_part(post_records(parsed), f"{out}/posts", bid)
+        bad = parsed.where(~F.col("_valid")).select("file_id", "path", "format", "landed_at")
         write_batch_part(bad, f"{out}/quarantine", bid)
-        batch.unpersist()
+        parsed.unpersist()
 
     run_available(files.writeStream.foreachBatch(ingest), f"{out}/_checkpoint")
 
