@@ -54,8 +54,13 @@ def audit_access(
     """
     rules = DEFAULT_RULES if rules is None else rules
     parsed = parse_auth_headers(log, header)
+    # Requests without a parsed name never match, but as NULL join keys they would
+    # all hash to one partition; a per-row stand-in key spreads them, and the
+    # extra condition keeps them from matching anything.
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in log.columns]).cast("string"))
+    parsed = parsed.withColumn("_key", F.coalesce(F.col("username"), spread))
     roles = user_roles.select(F.col("username").alias("_user"), F.col("roles").alias("_roles"))
-    j = parsed.join(roles, parsed["username"] == roles["_user"], "left")
+    j = parsed.join(roles, (parsed["_key"] == roles["_user"]) & parsed["username"].isNotNull(), "left")
     known = F.col("_user").isNotNull()
     base = _base_path(F.col(path))
     need: Column | None = None
@@ -65,4 +70,4 @@ def audit_access(
         need = F.when(base == p, ok) if need is None else need.when(base == p, ok)
     ruled = F.lit(ALLOWED) if need is None else need.otherwise(F.lit(ALLOWED))
     decision = F.when(~known, F.lit(UNAUTHENTICATED)).otherwise(ruled)
-    return j.select(*parsed.columns, decision.alias("decision"))
+    return j.select(*[c for c in parsed.columns if c != "_key"], decision.alias("decision"))
