@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions import basic_auth
 from ledgerframe.functions.auth import PARSED
+from ledgerframe.operators.lookups import with_spread_key
 
 ALLOWED = "allowed"
 FORBIDDEN = "forbidden"
@@ -54,11 +55,8 @@ def audit_access(
     """
     rules = DEFAULT_RULES if rules is None else rules
     parsed = parse_auth_headers(log, header)
-    # Requests without a parsed name never match, but as NULL join keys they would
-    # all hash to one partition; a per-row stand-in key spreads them, and the
-    # extra condition keeps them from matching anything.
-    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in log.columns]).cast("string"))
-    parsed = parsed.withColumn("_key", F.coalesce(F.col("username"), spread))
+    # Requests without a parsed name would all share the NULL join key.
+    parsed = with_spread_key(parsed, F.col("username"), "_key")
     roles = user_roles.select(F.col("username").alias("_user"), F.col("roles").alias("_roles"))
     j = parsed.join(roles, (parsed["_key"] == roles["_user"]) & parsed["username"].isNotNull(), "left")
     known = F.col("_user").isNotNull()

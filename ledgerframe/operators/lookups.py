@@ -13,6 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_spread_key(df: DataFrame, key: Column, out: str = "_key") -> DataFrame:
+    """Add ``out``: the join key, or for rows whose key is NULL a per-row stand-in.
+
+    Rows with a NULL key never match in an equi-join, yet as NULL keys they all
+    hash to one shuffle partition; the stand-in spreads them. Joins must also
+    require the real key to be non-NULL so that a stand-in never matches.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    dtype = df.select(key.alias("_k")).schema["_k"].dataType.simpleString()
+    if dtype == "string":
+        stand_in = F.concat(F.lit("\u0000"), row_hash.cast("string"))
+    elif dtype == "bigint":
+        stand_in = row_hash
+    else:
+        stand_in = F.lit(None)
+    return df.withColumn(out, F.coalesce(key, stand_in.cast(dtype)))
+
+
 def lookup_by_key(
     requests: DataFrame,
     table: DataFrame,
@@ -33,7 +51,8 @@ def lookup_by_key(
         .groupBy(F.col(table_key).alias("_k"))
         .agg(F.min(F.struct(F.col(pick).alias("_pick"), *[F.col(f) for f in fields])).alias("_a"))
     )
-    joined = requests.join(answers, requests[request_key] == answers["_k"], "left")
+    req = with_spread_key(requests, F.col(request_key), "_rk")
+    joined = req.join(answers, (req["_rk"] == answers["_k"]) & req[request_key].isNotNull(), "left")
     found = F.col("_a").isNotNull()
     if on_missing == "raise":
         found = F.when(found, F.lit(True)).otherwise(
@@ -63,7 +82,8 @@ def lookup_ignore_case(
         .groupBy(F.lower(F.col(code)).alias("_k"))
         .agg(F.min(ranked).alias("_a"))
     )
-    joined = requests.join(answers, F.lower(requests[request_key]) == answers["_k"], "left")
+    req = with_spread_key(requests, F.lower(F.col(request_key)), "_rk")
+    joined = req.join(answers, (req["_rk"] == answers["_k"]) & req[request_key].isNotNull(), "left")
     return joined.select(
         *requests.columns, *[F.col(f"_a.{f}").alias(f) for f in fields], F.col("_a").isNotNull().alias("found")
     )

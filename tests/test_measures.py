@@ -71,3 +71,14 @@ def test_quantiles_rank_error(spark):
     out = {r.q: r.value for r in approx_quantiles(df, "balance", [0.5, 0.9, 0.99]).collect()}
     for q, v in out.items():
         assert abs(float(v) - q * 10000) <= 0.01 * 10001
+
+
+def test_null_request_keys_spread_but_never_match(spark):
+    from ledgerframe.operators.lookups import with_spread_key
+
+    table = spark.createDataFrame([(1, "A"), (2, None)], "id bigint, name string")
+    req = spark.createDataFrame([(10, None), (11, 1), (12, None)], "request_id bigint, id bigint")
+    out = {r.request_id: (r.name, r.found) for r in lookup_by_key(req, table, "id", "id", ["name"], "id").collect()}
+    assert out == {10: (None, False), 11: ("A", True), 12: (None, False)}
+    keys = [r._key for r in with_spread_key(req, req["id"]).collect()]
+    assert keys[1] == 1 and keys[0] is not None and keys[0] != keys[2]
