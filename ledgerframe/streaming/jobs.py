@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.access import audit_access
 from ledgerframe.operators.activity import counter_delta, login_label, login_value
-from ledgerframe.operators.changes import latest_changes, merge_latest
+from ledgerframe.operators.changes import merge_latest
 from ledgerframe.operators.ledger import check_ledgers, closing_balances, replay_transfers
 from ledgerframe.sources.landed import parse_post_files, post_records
 from ledgerframe.streaming.runner import (
@@ -148,37 +148,42 @@ def read_posts(spark: SparkSession, out: str) -> DataFrame:
 
 # Holder change feed ----------------------------------------------------------------
 
-def _version(spark: SparkSession, out: str, v: int) -> DataFrame:
-    return spark.read.parquet(f"{out}/snapshot/v={v}")
+_CHANGE_SCHEMA = (
+    "customer_id bigint, _seq bigint, _deleted boolean, name string, age int, "
+    "interest_rate decimal(7,4), balance decimal(18,2), is_vip string"
+)
 
 
 def run_holder_changes(spark: SparkSession, source: StreamSource, holders: DataFrame, out: str) -> None:
-    """Merge each micro-batch of changes into a new version of the holder snapshot.
-
-    Version N is version N-1 merged with the batch's highest-seq change per
-    customer. Deleted customers stay as tombstones carrying their seq, and a
-    change applies only over a lower seq, so out-of-order and repeated changes
-    cannot undo a later one. A replayed batch rewrites its own version.
+    """Merge the change feed into the holder table as changes arrive.
+
+    The state store keeps the highest-seq change per customer (deletes
+    included, as tombstones), so a change that arrives after a higher seq of
+    the same customer, or arrives twice, cannot override it. Each micro-batch
+    writes only the customers whose latest change moved, as one partition of
+    the table's change log; the snapshot is the starting table merged with the
+    latest change per customer (:func:`read_holder_snapshot`). A replayed batch
+    rewrites its own partition.
     """
-    start = holders.select("customer_id", *HOLDER_VALUES).withColumn("last_seq", F.lit(None).cast("bigint"))
-
-    def merge(batch: DataFrame, bid: int) -> None:
-        prev = start if bid == 0 else _version(spark, out, bid - 1)
-        latest = latest_changes(batch, "customer_id", "seq", HOLDER_VALUES)
-        merged = merge_latest(prev, latest, "customer_id", HOLDER_VALUES, keep_tombstones=True)
-        merged.write.mode("overwrite").parquet(f"{out}/snapshot/v={bid}")
-        spark.createDataFrame([(bid,)], "version int").write.mode("overwrite").parquet(f"{out}/current")
-
-    run_available(_stream(spark, source).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    changes = _stream(spark, source)
+    payload = F.struct(
+        F.col("seq").alias("_seq"),
+        (F.lower(F.col("op")) == "delete").alias("_deleted"),
+        *[F.col(v) for v in HOLDER_VALUES],
+    )
+    latest = changes.groupBy("customer_id").agg(F.max_by(payload, F.col("seq")).alias("_c")).select("customer_id", "_c.*")
+    writer = latest.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: write_batch_part(df, f"{out}/changes", bid)
+    )
+    run_available(writer, f"{out}/_checkpoint")
 
 
 def read_holder_snapshot(spark: SparkSession, out: str, holders: DataFrame) -> DataFrame:
-    try:
-        v = spark.read.parquet(f"{out}/current").first()["version"]
-    except AnalysisException:
-        return holders.select("customer_id", *HOLDER_VALUES).withColumn("last_seq", F.lit(None).cast("bigint"))
-    snap = _version(spark, out, v)
-    return snap.where(~F.col("_deleted")).select("customer_id", *HOLDER_VALUES, "last_seq")
+    """The holder table with every change merged so far: one row per surviving customer."""
+    log = read_parts(spark, f"{out}/changes", _CHANGE_SCHEMA)
+    latest = latest_per_key(log, ["customer_id"], ["_seq", "_deleted", *HOLDER_VALUES])
+    base = holders.select("customer_id", *HOLDER_VALUES).withColumn("last_seq", F.lit(None).cast("bigint"))
+    return merge_latest(base, latest, "customer_id", HOLDER_VALUES).select("customer_id", *HOLDER_VALUES, "last_seq")
 
 
 # Transfer replay -------------------------------------------------------------------
