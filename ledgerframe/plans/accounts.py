@@ -128,8 +128,8 @@ def transfer_replay_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transfer_replay_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Opening and closing balance of every account after the replay (the new accounts snapshot)."""
-    return closing_balances(replay(spark, tables_dir))
+    """Opening and closing balance of every account after the replay, written as the new accounts snapshot."""
+    return publish(closing_balances(replay(spark, tables_dir)), "accounts_after_replay")
 
 
 def transfer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

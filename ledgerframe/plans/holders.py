@@ -63,8 +63,12 @@ HOLDERS_OVER_60_SQL = "SELECT * FROM holders WHERE age > 60"
 
 
 def senior_rate_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One percentage point off the rate of holders older than 60, written as a new snapshot."""
-    h = _holders(spark, tables_dir).select("customer_id", "name", "age", "interest_rate")
+    """One percentage point off the rate of holders older than 60, written as a new snapshot.
+
+    Holders are read through their declared schema, so the update sees the
+    declared types whatever the stored file holds.
+    """
+    h = load_table(_holders(spark, tables_dir), HOLDERS_SPEC).select("customer_id", "name", "age", "interest_rate")
     return publish(discount_rate(h, over_age=60, points=1), "holders_discounted")
 
 
