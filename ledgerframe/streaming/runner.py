@@ -70,3 +70,20 @@ def latest_per_key(parts: DataFrame, keys: list[str], values: list[str]) -> Data
         .agg(F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_batch")).alias("_v"))
         .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
     )
+
+
+def compact_parts(spark: SparkSession, folder: str, keys: list[str], values: list[str], schema: str, upto: int) -> None:
+    """Fold partitions ``_batch <= upto`` of a per-batch table into one partition ``_batch=upto``.
+
+    Reads stay exact, since the latest row per key is kept with the batch id of
+    the compaction, and later batches still win. The folded partition is
+    written first; the older partitions are left for the caller to remove once
+    no reader uses them, because this function deletes nothing. Only pass a
+    batch id the stream has already committed: a replay of that batch would
+    overwrite the folded partition.
+    """
+    parts = read_parts(spark, folder, schema).where(F.col("_batch") <= upto)
+    latest = latest_per_key(parts, keys, values)
+    staged = f"{folder}/_compacted_{upto}"
+    latest.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(f"{folder}/_batch={upto}")

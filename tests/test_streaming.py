@@ -185,3 +185,17 @@ def test_access_and_posts_streams_resume_without_loss_or_repeats(spark, tmp_path
     assert len(got) == 12
     quarantined = [r.file_id for r in spark.read.parquet(f"{fout}/quarantine").collect()]
     assert quarantined == [6]
+
+
+def test_compacting_a_state_table_keeps_reads_exact(spark, tmp_path):
+    from ledgerframe.streaming.runner import compact_parts, latest_per_key, read_parts, write_batch_part
+
+    folder = str(tmp_path / "state")
+    schema = "user_key bigint, counter bigint"
+    write_batch_part(spark.createDataFrame([(1, 5), (2, 1)], schema), folder, 0)
+    write_batch_part(spark.createDataFrame([(1, 7)], schema), folder, 1)
+    write_batch_part(spark.createDataFrame([(3, 2)], schema), folder, 2)
+    before = sorted(tuple(r) for r in latest_per_key(read_parts(spark, folder, schema), ["user_key"], ["counter"]).collect())
+    compact_parts(spark, folder, ["user_key"], ["counter"], schema, 1)
+    after = sorted(tuple(r) for r in latest_per_key(read_parts(spark, folder, schema), ["user_key"], ["counter"]).collect())
+    assert before == after == [(1, 7), (2, 1), (3, 2)]
