@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from ledgerframe.plans import access, accounts, activity, holders, landed, misc, streams
+from ledgerframe.plans import access, accounts, activity, employees, holders, landed, loans, squads, streams
 
-MODULES = [holders, accounts, access, activity, landed, misc, streams]
+MODULES = [holders, accounts, access, activity, landed, employees, loans, squads, streams]
 
 
 def jobs() -> dict:

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from ledgerframe.operators.ledger import replay_transfers
-from ledgerframe.plans import access, accounts, activity, holders, misc
+from ledgerframe.plans import access, accounts, activity, employees, holders, loans, squads
 from ledgerframe.session import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsIn", "PythonUDF")
@@ -14,8 +14,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas
 ROW_WISE = [
     holders.holder_view, holders.holder_filter, holders.senior_discount_messages, holders.vip_promotion_messages,
     holders.vip_table_load, accounts.monthly_interest_messages, accounts.interest_compounded,
-    misc.department_bonus_messages, misc.loan_principal_label, misc.loan_status_label, misc.squad_concat,
-    misc.squad_odd_even, misc.squad_players_indexed, misc.squad_score, access.auth_header_parse,
+    employees.department_bonus_messages, loans.loan_principal_label, loans.loan_status_label, squads.squad_concat,
+    squads.squad_odd_even, squads.squad_players_indexed, squads.squad_score, access.auth_header_parse,
 ]
 
 SHUFFLING = [

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ledgerframe.plans import access, accounts, activity, holders, landed, misc, streams
+from ledgerframe.plans import access, accounts, activity, employees, holders, landed, loans, squads, streams
 
 TABLES = [
     "holders", "holder_updates", "accounts", "transfers", "loans", "employees", "countries",
@@ -45,15 +45,15 @@ CASES = [
     (activity.login_history, activity.LOGIN_HISTORY_SQL),
     (activity.login_sessions, activity.LOGIN_SESSIONS_SQL),
     (landed.country_table_report, landed.COUNTRY_REPORT_SQL),
-    (misc.department_bonus, misc.DEPARTMENT_BONUS_SQL),
-    (misc.department_bonus_messages, misc.DEPARTMENT_BONUS_MESSAGES_SQL),
-    (misc.employee_constraint_violations, misc.EMPLOYEE_VIOLATIONS_SQL),
-    (misc.loan_due_reminders, misc.LOAN_DUE_REMINDERS_SQL),
-    (misc.loan_principal_label, misc.LOAN_PRINCIPAL_LABEL_SQL),
-    (misc.loan_status_label, misc.LOAN_STATUS_LABEL_SQL),
-    (misc.squad_concat, misc.SQUAD_CONCAT_SQL),
-    (misc.squad_odd_even, misc.SQUAD_ODD_EVEN_SQL),
-    (misc.squad_players_indexed, misc.SQUAD_PLAYERS_INDEXED_SQL),
+    (employees.department_bonus, employees.DEPARTMENT_BONUS_SQL),
+    (employees.department_bonus_messages, employees.DEPARTMENT_BONUS_MESSAGES_SQL),
+    (employees.employee_constraint_violations, employees.EMPLOYEE_VIOLATIONS_SQL),
+    (loans.loan_due_reminders, loans.LOAN_DUE_REMINDERS_SQL),
+    (loans.loan_principal_label, loans.LOAN_PRINCIPAL_LABEL_SQL),
+    (loans.loan_status_label, loans.LOAN_STATUS_LABEL_SQL),
+    (squads.squad_concat, squads.SQUAD_CONCAT_SQL),
+    (squads.squad_odd_even, squads.SQUAD_ODD_EVEN_SQL),
+    (squads.squad_players_indexed, squads.SQUAD_PLAYERS_INDEXED_SQL),
     (streams.counter_state_stream, streams.COUNTER_STATE_SQL),
     (streams.login_state_stream, streams.LOGIN_STATE_SQL),
     (streams.hourly_action_counts, streams.HOURLY_ACTION_COUNTS_SQL),
