@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.session import publish
+
 CUT = "doc_id {id}, n_lines long, n_removed long, removed array<struct<start:long,end:long>>, text string"
 
 
@@ -39,7 +41,9 @@ def place(position: str) -> Column:
 def later_occurrences(units: DataFrame) -> DataFrame:
     """The rows of ``units`` (digest, place, ..) whose digest also stands at an earlier place."""
     first = units.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    return units.join(first.drop("last"), "digest").where("place > first").drop("first")
+    # Written first, so that the join is free to split the rows of a very common line over many tasks.
+    first = publish(first.drop("last"), "repeated_lines")
+    return units.join(first, "digest").where("place > first").drop("first")
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -25,7 +25,7 @@ GOLDEN = 0.6180339887498949
 #: The unit interval is cut into so many cells, to look up a point's source by an equality join.
 CELLS = 1024
 #: Documents and slots that one task orders at a time, about.
-PART_ROWS = 20_000
+PART_ROWS = 4_000
 
 
 @dataclass
@@ -130,10 +130,9 @@ def words_taken(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as the mix begins them, in no particular order."""
-    begun = mix.schedule.where("first_word = 0").select(F.col("doc_id").alias("mixed_id")).groupBy("mixed_id").agg(F.count(F.lit(1)).alias("times"))
-    same = mix.documents.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.count(F.lit(1)).alias("rows"))
-    begun = begun.join(same, F.expr("true") & begun["mixed_id"].eqNullSafe(same["mixed_id"])).select(begun["mixed_id"], F.ceil(F.col("times") / F.col("rows")).alias("times"))
+    """The rows of ``docs`` as often as the mix begins them, in no particular order; texts without words are left out."""
+    times = F.size(F.collect_set("round"))
+    begun = mix.schedule.where("first_word = 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(times.alias("times"))
     rows = docs.select(docs[id_col].alias("row_id"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     rows = rows.join(begun, F.col("row_id").eqNullSafe(F.col("mixed_id")))
     return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import exact, line_windows, mixing, passages
+from ledgerframe.llm import exact, line_windows, mixing, near_copies, pages, passages, pieces, suffixes, toxicity
 from ledgerframe.session import read_table
 
 
@@ -27,3 +27,32 @@ def line_window_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without lines that stand earlier in the corpus."""
     return passages.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of all documents, each decoded again and compared."""
+    return pieces.encode_texts(read_table(spark, tables_dir, "documents"), pieces.load_pieces())
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def near_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that share four fifths of their five-word shingles."""
+    return near_copies.near_classes(read_table(spark, tables_dir, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones; the others are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = toxicity.score_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the bytes of 100-byte strings that start earlier in the corpus."""
+    cut = suffixes.drop_repeated_strings(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
