@@ -15,16 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 #: Bins of a fingerprint; each is written as four hex digits, 0000 when it is empty.
 BINS = 64
 LEVELS = 3
 #: Texts are parsed together until they have so many characters.
-TOGETHER = 500_000
+TOGETHER = 200_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LOWEST = np.array([(i & -i).bit_length() - 1 if i else 0 for i in range(256)], np.uint8)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -32,17 +34,20 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _toss(labels: np.ndarray, heads: np.ndarray, lowest) -> np.ndarray:
+    """Twice the number of the lowest bit in which a label differs from the one before, plus that bit."""
+    before = np.empty_like(labels)
+    before[1:] = labels[:-1]
+    before[heads] = ~labels[heads]
+    number = lowest(labels ^ before)
+    return (number << 1 | ((labels >> number).astype(np.uint8) & 1)).astype(np.uint8)
+
+
 def _labels(names: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """Six labels or fewer, no two neighbours of a text alike. ``heads`` marks the first symbol of each text."""
-    labels = names
-    for _ in range(4):
-        before = np.empty_like(labels)
-        before[1:] = labels[:-1]
-        before[heads] = ~labels[heads]
-        differ = labels ^ before
-        lowest = differ & (~differ + np.uint64(1))
-        bit = np.frexp(lowest.astype(np.float64))[1].astype(np.uint64)  # 1 for the lowest bit
-        labels = np.uint64(2) * bit + ((labels & lowest) != 0)
+    labels = _toss(names, heads, lambda x: (np.frexp((x & (~x + np.uint64(1))).astype(np.float64))[1] - 1).clip(0).astype(np.uint8))
+    for _ in range(3):
+        labels = _toss(labels, heads, lambda x: _LOWEST[x])
     return labels
 
 
@@ -105,10 +110,9 @@ def fingerprint_texts(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     return filled.mapInPandas(add, schema)
 
 
-def likeness(one: Column, other: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     """Share of the bins filled in either fingerprint that agree, 0 to 1; 1 for two empty texts."""
-    bins = F.sequence(F.lit(0), F.lit(BINS - 1))
-    part = lambda fingerprint, i: F.substring(fingerprint, i * 4 + 1, F.lit(4))
-    filled = F.filter(bins, lambda i: (part(one, i) != "0000") | (part(other, i) != "0000"))
-    alike = F.size(F.filter(filled, lambda i: part(one, i) == part(other, i)))
-    return F.when(F.size(filled) == 0, 1.0).otherwise(alike / F.size(filled))
+    a, b = (np.frombuffer(bytes.fromhex("".join(x)), ">u2").reshape(-1, BINS) for x in (one, other))
+    filled = ((a > 0) | (b > 0)).sum(1)
+    return pd.Series(np.where(filled == 0, 1.0, ((a == b) & (a > 0)).sum(1) / np.maximum(filled, 1)))

@@ -41,6 +41,8 @@ TOGETHER = 200_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LAST = 2**63 - 1
+#: The place that stands for a text as a whole.
+WHOLE = -1
 RUNS = "core long, full long, doc long, hash long, at long, n int"
 
 
@@ -146,6 +148,9 @@ def _runs(texts: DataFrame, level: int, bits: np.ndarray | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, text_hash = batch.column("doc").to_numpy(), batch.column("hash").to_numpy()
+            if level:  # texts without a run that goes on need no hashing
+                open_texts = _has(shared.value, run_keys(doc, text_hash, np.full(len(doc), WHOLE)))
+                batch, doc, text_hash = batch.filter(pa.array(open_texts)), doc[open_texts], text_hash[open_texts]
             for data, offsets, rows in _texts_together(batch):
                 found = runs_of(data, offsets, doc[rows], text_hash[rows], level, shared.value)
                 if found is not None:
@@ -185,7 +190,9 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
         settled.append(publish(later.select("doc", "hash", "at", "n"), "suffix_repeats"))
         if level < 2:
             differ = groups.groupBy("core").count().where("count > 1").select("core")
-            bits = _bit_set(groups.join(differ, "core").select(_key("first.doc", "first.hash", "first.at").alias("key")))
+            going_on = groups.join(differ, "core").select("first.*")
+            going_on = going_on.unionByName(going_on.select("doc", F.lit(WHOLE).cast("long").alias("at"), "hash").distinct())
+            bits = _bit_set(going_on.select(_key("doc", "hash", "at").alias("key")))
     return settled[0].unionByName(settled[1]).unionByName(settled[2])
 
 
