@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words and pairs of pieces that a task remembers, at most.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 class Pieces:
@@ -42,23 +42,45 @@ class Pieces:
         self.parts = re.compile(f"{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+" + f"|[{apart}]" * bool(apart))
         self.words: dict[str, list[int]] = {}
         self.stable: dict[tuple[str, str], bool] = {}
+        self.edges: tuple[dict, dict] = ({}, {})
 
-    def merged(self, text: str) -> list[str]:
-        """Merge the best neighbours until none are left; for short texts."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, float("-inf")), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if score == float("-inf"):
-                break
+    def halves(self, piece: str) -> tuple[str, str]:
+        """The two parts that the last merge into ``piece`` joined."""
+        parts = list(piece)
+        while len(parts) > 2:
+            _, at = max((self.scores.get(a + b, float("-inf")), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
-        return parts
+        return parts[0], parts[1]
+
+    def edge(self, piece: str, side: int) -> list[tuple[str, float, float]]:
+        """What stood at one end of ``piece`` (0 left, 1 right) while it was merged, with the scores at which each part came and went."""
+        known = self.edges[side].get(piece)
+        if known is None:
+            known, gone, part = [], float("-inf"), piece
+            while True:
+                came = self.scores[part] if len(part) > 1 else float("inf")
+                known.append((part, came, gone))
+                if len(part) == 1:
+                    break
+                gone, part = came, self.halves(part)[side]
+            self.edges[side][piece] = known
+        return known
 
     def is_stable(self, left: str, right: str) -> bool:
+        """Whether no two parts that met at the border would have merged before either went into a larger part.
+
+        Merges of the best score come first, and of equals the leftmost.
+        """
         known = self.stable.get((left, right))
         if known is None:
             if len(self.stable) >= REMEMBERED:
                 self.stable.clear()
-            known = self.stable[left, right] = self.merged(left + right) == [left, right]
+            scores = self.scores
+            known = self.stable[left, right] = not any(
+                came_a >= gone_b and came_b > gone_a and (score := scores.get(a + b)) is not None and score > gone_a and score >= gone_b
+                for a, came_a, gone_a in self.edge(left, 1)
+                for b, came_b, gone_b in self.edge(right, 0)
+            )
         return known
 
     def search(self, text: str) -> Iterator[str]:

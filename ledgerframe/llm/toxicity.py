@@ -75,6 +75,16 @@ class Words:
         self.first = np.cumsum(self.counts) - self.counts
 
 
+def _words_of_many(texts: list[str]) -> Words:
+    """As ``Words(texts)``, read in parts to spare memory."""
+    parts = [Words(texts[i : i + 200]) for i in range(0, len(texts), 200)]
+    all_words = Words([])
+    for name in ("grams", "counts", "words", "sizes"):
+        setattr(all_words, name, np.concatenate([getattr(p, name) for p in parts]))
+    all_words.first = np.cumsum(all_words.counts) - all_words.counts
+    return all_words
+
+
 def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word and length of each window; one window at least for each text."""
     numbers = np.maximum(1, -(-(sizes - WINDOW) // STEP) + 1)
@@ -131,7 +141,7 @@ class _Lessons:
     """Windows of labelled texts, ready to be drawn in any order."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray, rng: np.random.Generator):
-        self.words = Words(texts)
+        self.words = _words_of_many(texts)
         text, first, length = windows(self.words.sizes)
         drawn = rng.random(len(text))
         order = np.lexsort((drawn, text))
@@ -190,13 +200,16 @@ def _lesson(net: Network, inputs: tuple, labels: np.ndarray) -> nets.Params:
     return grads
 
 
-def _leanings(ids: np.ndarray, text: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+def _leanings(ids: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, count: int) -> np.ndarray:
     """How much more often than by chance an id stands in toxic texts; 0 unless that is clear."""
-    pairs = np.unique(text.astype(np.int64) * size + ids)
-    texts, ids = pairs // size, pairs % size
-    seen = np.bincount(ids, minlength=size)
+    seen, seen_toxic, at = np.zeros(count), np.zeros(count), 0
+    for size, is_toxic in zip(sizes.tolist(), toxic.tolist(), strict=True):
+        own = np.unique(ids[at : at + size])
+        seen[own] += 1
+        seen_toxic[own] += is_toxic
+        at += size
     expected = seen * toxic.mean()
-    lean = (np.bincount(ids, toxic[texts], size) - expected) / np.sqrt(expected + 1)
+    lean = (seen_toxic - expected) / np.sqrt(expected + 1)
     return np.where(np.abs(lean) < 3, 0, np.clip(lean / 4, -3, 3)).astype(np.float32)
 
 
@@ -211,9 +224,10 @@ def train(texts: list[str], toxic: list[int], seed: int = 0) -> Network | None:
     if len(set(lessons.labels.tolist())) < 2:
         return None
     # A head start from counts: the first number of each vector says how its word leans.
-    words, text = lessons.words, np.repeat(np.arange(len(taught)), lessons.words.sizes)
-    net.params["words"][:, 0] = _leanings(words.words, text, toxic[taught], WORDS)
-    net.params["grams"][:, 0] = _leanings(words.grams, np.repeat(text, words.counts), toxic[taught], GRAMS)
+    words = lessons.words
+    ends = np.concatenate([[0], np.cumsum(words.counts)])[np.concatenate([[0], np.cumsum(words.sizes)])]
+    net.params["words"][:, 0] = _leanings(words.words, words.sizes, toxic[taught], WORDS)
+    net.params["grams"][:, 0] = _leanings(words.grams, np.diff(ends), toxic[taught], GRAMS)
     teacher = nets.Adam(net.params, 0.01)
     use = np.arange(len(lessons.text))
     size = int(np.clip(len(use) // 30, 32, 256))
@@ -224,7 +238,8 @@ def train(texts: list[str], toxic: list[int], seed: int = 0) -> Network | None:
             use = lessons.worst(net)
         for part in np.array_split(rng.permutation(use), -(-len(use) // size)):
             teacher.step(_lesson(net, lessons.inputs(part), lessons.labels[part]))
-    net.shift = _limit(net.score([texts[i] for i in kept_back]), toxic[kept_back])
+    scores = [net.score([texts[i] for i in part]) for part in np.array_split(kept_back, len(kept_back) // 100 + 1)]
+    net.shift = _limit(np.concatenate(scores), toxic[kept_back])
     return net
 
 
