@@ -11,7 +11,7 @@ BAD_FORMAT = "bad_format"
 PARSED = "parsed"
 
 # Standard Base64 alphabet with '=' padding only at the end.
-_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def basic_auth(header: Column | str) -> Column:
@@ -25,7 +25,10 @@ def basic_auth(header: Column | str) -> Column:
     rest = F.substring(h, 7, 1 << 30)
     is_basic = F.coalesce(h.startswith("Basic "), F.lit(False))
     encoded_ok = rest.rlike(_BASE64) & (F.length(rest) % 4 != 1)
-    text = F.make_valid_utf8(F.try_to_binary(rest, F.lit("base64")).cast("string"))
+    # Padding says nothing that the length does not; a single character left over holds no whole byte.
+    bare = F.regexp_replace(rest, r"=+\z", "")
+    whole = F.substring(bare, F.lit(1), F.length(bare) - F.when(F.length(bare) % 4 == 1, 1).otherwise(0))
+    text = F.make_valid_utf8(F.when(encoded_ok, F.unbase64(whole)).cast("string"))
     has_colon = F.instr(text, ":") > 0
     status = (
         F.when(~is_basic, F.lit(MISSING_OR_INVALID))

@@ -95,6 +95,8 @@ def distinct_estimate(c: Column | str, lg_config_k: int = 14) -> Column:
     A mergeable HLL sketch (2^lg_config_k buckets, relative error about 0.8% at
     the default) is built per partition and merged, so no group's values are
     gathered in one place. While a group is small the sketch keeps exact hash
-    coupons, so small counts come out exact.
+    coupons, so small counts come out exact. The sketch passes over empty text,
+    so each value gets a character in front.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(_col(c), lg_config_k)).cast("double")
+    value = F.concat(F.lit("."), _col(c).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("double")

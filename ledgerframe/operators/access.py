@@ -32,7 +32,7 @@ def parse_auth_headers(log: DataFrame, header: str = "header") -> DataFrame:
 
 
 def _base_path(path: Column) -> Column:
-    return F.regexp_replace(path, r"\?.*$", "")
+    return F.substring_index(path, "?", 1)
 
 
 def audit_access(

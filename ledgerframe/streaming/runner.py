@@ -21,7 +21,8 @@ class StreamSource:
 
     @staticmethod
     def for_table(tables_dir: str, name: str) -> "StreamSource":
-        return StreamSource(tables_dir.rstrip("/"), f"{name}.parquet")
+        """The table as one file or as a folder of part files: the braces make a pattern that matches either."""
+        return StreamSource(f"{tables_dir.rstrip('/')}/{name}.{{parquet}}")
 
 
 def read_stream(spark: SparkSession, source: StreamSource, schema: StructType) -> DataFrame:
@@ -59,7 +60,9 @@ def read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All batch partitions of ``folder`` with their ``_batch`` column; empty if none yet."""
     try:
         return spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, _batch int")
 
 

@@ -1,5 +1,6 @@
 import base64
 
+from ledgerframe.functions.auth import basic_auth
 from ledgerframe.operators.access import audit_access, parse_auth_headers
 
 # Credentials below are made up for the test.
@@ -72,3 +73,9 @@ def test_access_rules(spark):
         1: "allowed", 2: "forbidden", 3: "unauthenticated", 4: "allowed", 5: "allowed", 6: "allowed",
         7: "forbidden", 8: "forbidden", 9: "forbidden", 10: "unauthenticated", 11: "unauthenticated", 12: "allowed",
     }
+
+
+def test_headers_at_the_edge_of_base64(spark):
+    made = ["Basic YQ=", "Basic YTpiYw=", "Basic YTo\n", "Basic YTpi"]  # made-up credentials
+    got = [tuple(r["a"]) for r in spark.createDataFrame([(h,) for h in made], "h string").select(basic_auth("h").alias("a")).collect()]
+    assert got == [("bad_format", None), ("parsed", "a"), ("bad_encoding", None), ("parsed", "a")]

@@ -199,3 +199,15 @@ def test_compacting_a_state_table_keeps_reads_exact(spark, tmp_path):
     compact_parts(spark, folder, ["user_key"], ["counter"], schema, 1)
     after = sorted(tuple(r) for r in latest_per_key(read_parts(spark, folder, schema), ["user_key"], ["counter"]).collect())
     assert before == after == [(1, 7), (2, 1), (3, 2)]
+
+
+def test_a_table_in_part_files_streams_like_one_file(spark, data_root, tmp_path):
+    from ledgerframe.streaming.runner import StreamSource, read_stream, static_schema
+
+    table = spark.read.parquet(f"{data_root}/sf0.001/ui_events.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/ui_events.parquet")
+    for place in (f"{data_root}/sf0.001", str(tmp_path)):
+        source = StreamSource.for_table(place, "ui_events")
+        query = read_stream(spark, source, static_schema(spark, source)).writeStream.format("memory").queryName("part_files").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table("part_files").count() == table.count()
