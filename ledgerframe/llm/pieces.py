@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Words and pairs of pieces that a task remembers, at most.
+#: Words, beginnings of words and pairs of pieces that a task remembers, at most of each.
 REMEMBERED = 500_000
+#: Longer words are searched anew each time, through a window that moves on.
+SHORT = 48
 
 
 class Pieces:
@@ -41,6 +43,7 @@ class Pieces:
         # No piece crosses from one part to the next, so each is encoded on its own.
         self.parts = re.compile(f"{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+" + f"|[{apart}]" * bool(apart))
         self.words: dict[str, list[int]] = {}
+        self.last: dict[str, str] = {}
         self.stable: dict[tuple[str, str], bool] = {}
         self.edges: tuple[dict, dict] = ({}, {})
 
@@ -83,6 +86,35 @@ class Pieces:
             )
         return known
 
+    def search_word(self, word: str) -> list[str]:
+        """The pieces of a short word.
+
+        The best path to a boundary depends only on the text before it. So the search goes on from the
+        longest beginning that an earlier word had too.
+        """
+        ids, last, stable = self.ids, self.last, self.stable
+        if len(last) >= REMEMBERED:
+            last.clear()
+        n = known = len(word)
+        while known and word[:known] not in last:
+            known -= 1
+        for end in range(known + 1, n + 1):
+            for start in range(max(0, end - self.longest), end):
+                piece = word[start:end]
+                if piece in ids or end - start == 1:
+                    if start == 0:
+                        break
+                    left = last[word[:start]]
+                    fits = stable.get((left, piece))
+                    if fits or (fits is None and self.is_stable(left, piece)):
+                        break
+            last[word[:end]] = piece
+        path = []
+        while n:
+            path.append(last[word[:n]])
+            n -= len(path[-1])
+        return path[::-1]
+
     def search(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, given out as soon as they are settled."""
         ends: dict[int, str] = {}  # boundary -> the last piece of the best path to it
@@ -117,10 +149,10 @@ class Pieces:
             ids = words.get(part)
             if ids is None:
                 ids = []
-                for piece in self.search(part):
+                for piece in self.search_word(part) if len(part) <= SHORT else self.search(part):
                     known = self.ids.get(piece)
                     ids += [known] if known is not None else [self.first_byte + b for b in piece.encode()]
-                if len(part) <= 64:
+                if len(part) <= SHORT:
                     if len(words) >= REMEMBERED:
                         words.clear()
                     words[part] = ids
@@ -156,7 +188,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_c
     """doc_id, ids, n_ids, and exact: whether decoding the ids gives the text."""
     schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, ids array<int>, n_ids int, exact boolean"
 
+    # As a broadcast, the vocabulary and the words searched so far stay with a Python worker from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = shared.value
         for batch in batches:
             texts = batch.column("text").to_pylist()
             ids = [pieces.encode(t) for t in texts]
