@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,22 @@ def merge_changes(
     latest = latest_changes(changes, key, order, values, op)
     base = snapshot.select(key, *values).withColumn(seq_col, F.lit(None).cast("bigint"))
     return merge_latest(base, latest, key, values, seq_col)
+
+
+def change_history(table: DataFrame, changes: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Every applied change with the values before and after: (change_id, key, seq, effect, old_..., new_...).
+
+    Changes run per key in ascending ``seq`` from the row of ``table``, which takes part as a change before all
+    others, so table and feed meet in one shuffle instead of a join. Redelivered changes count once. A delete of
+    an absent key applies nothing and gives no row.
+    """
+    row = F.struct(*values)
+    fed = changes.select("change_id", key, "seq", F.when(F.lower("op") != "delete", row).alias("new"))
+    start = table.select(F.lit(None).cast("bigint").alias("change_id"), key, F.lit(None).cast("bigint").alias("seq"), row.alias("new"))
+    steps = fed.unionByName(start).repartition(key).dropDuplicates([key, "seq", "change_id"])
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first("seq"))
+    steps = steps.withColumn("old", F.lag("new").over(in_order)).where("change_id IS NOT NULL AND (new IS NOT NULL OR old IS NOT NULL)")
+    effect = F.when(F.col("new").isNull(), "delete").when(F.col("old").isNull(), "insert").otherwise("update")
+    return steps.select(
+        "change_id", key, "seq", effect.alias("effect"), *[F.col(side)[v].alias(f"{side}_{v}") for side in ("old", "new") for v in values]
+    )

@@ -11,9 +11,13 @@ Outcomes follow the stored-procedure rules:
   nobody is credited, so the money leaves the ledger.
 
 Zero and negative amounts follow the same rules.
+
+A strict replay also has ``rejected``: the destination is no account, or the amount is
+zero or negative; nothing changes. So no money is sent to nobody.
 """
 
 from decimal import Decimal
+from functools import partial
 from typing import Iterator
 
 import pyarrow as pa
@@ -26,6 +30,7 @@ APPLIED = "applied"
 INSUFFICIENT = "insufficient"
 UNKNOWN_SOURCE = "unknown_source"
 DEBITED_ONLY = "debited_only"
+REJECTED = "rejected"
 MOVED = (APPLIED, DEBITED_ONLY)
 
 MONEY = "decimal(18,2)"
@@ -92,11 +97,29 @@ _ARROW_SCHEMA = pa.schema([(n, _TYPES.get(n, pa.int64())) for n in _FIELDS])
 _FLUSH = 8192
 
 
+def move_money(balance: dict, s: int, d: int, a: int | None, strict: bool = False) -> str:
+    """Apply one transfer to the balances by account, if they cover it; returns its outcome."""
+    if s not in balance:
+        return UNKNOWN_SOURCE
+    known = d in balance
+    if strict and (not known or (a is not None and a <= 0)):
+        return REJECTED
+    held = balance[s]
+    if a is None or held is None or held < a:
+        return INSUFFICIENT
+    balance[s] = held - a
+    if not known:
+        return DEBITED_ONLY
+    if balance[d] is not None:
+        balance[d] += a
+    return APPLIED
+
+
 class _LedgerReplay:
     """Replay state of the ledger being read: its balances and the last transfer seen."""
 
-    def __init__(self, ledger: int):
-        self.ledger = ledger
+    def __init__(self, ledger: int, strict: bool):
+        self.ledger, self.strict = ledger, strict
         self.balance: dict = {}
         self.opening: dict = {}
         self.last_seq = None
@@ -113,21 +136,7 @@ class _LedgerReplay:
             raise RuntimeError(f"transfers of ledger {self.ledger} are not in seq order")
         self.last_tid, self.last_seq = tid, seq
         balance = self.balance
-        if s not in balance:
-            status = UNKNOWN_SOURCE
-        else:
-            sb = balance[s]
-            if a is None or sb is None or sb < a:
-                status = INSUFFICIENT
-            else:
-                balance[s] = sb - a
-                if d in balance:
-                    db = balance[d]
-                    if db is not None:
-                        balance[d] = db + a
-                    status = APPLIED
-                else:
-                    status = DEBITED_ONLY
+        status = move_money(balance, s, d, a, self.strict)
         out["transfer_id"].append(tid)
         out["seq"].append(seq)
         out["src"].append(s)
@@ -164,7 +173,7 @@ def _batch(kind: str, cols: list[str], data: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_SCHEMA)
 
 
-def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _replay_partition(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
     """Replay every ledger of one partition, whose rows arrive sorted by
     (ledger, kind, seq): each ledger's accounts, then its transfers by seq.
 
@@ -186,7 +195,7 @@ def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                     if led < current.ledger:
                         raise RuntimeError("ledgers are not in sorted order")
                     current.close(accounts)
-                current = _LedgerReplay(led)
+                current = _LedgerReplay(led, strict)
             if kinds[i] == 0:
                 current.account(cols["account_id"][i], cols["bal"][i])
             else:
@@ -205,7 +214,7 @@ def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield _batch("account", _ACCOUNT_COLS, accounts)
 
 
-def replay_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+def replay_transfers(accounts: DataFrame, transfers: DataFrame, strict: bool = False) -> DataFrame:
     """Apply transfers in ``seq`` order within each ledger, each guarded by the
     balances left by the earlier ones.
 
@@ -248,7 +257,7 @@ def replay_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
         .repartition("ledger")
         .sortWithinPartitions("ledger", "_kind", "seq", "transfer_id")
     )
-    return rows.mapInArrow(_replay_partition, schema=REPLAY_SCHEMA)
+    return rows.mapInArrow(partial(_replay_partition, strict=strict), schema=REPLAY_SCHEMA)
 
 
 def transfer_outcomes(replayed: DataFrame) -> DataFrame:

@@ -12,20 +12,14 @@ usually depend on balances far from their thresholds, so few chunks change
 after the first correction.
 """
 
+from functools import partial
 from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.ledger import (
-    APPLIED,
-    DEBITED_ONLY,
-    INSUFFICIENT,
-    UNKNOWN_SOURCE,
-    _cents,
-    replay_transfers,
-)
+from ledgerframe.operators.ledger import _cents, move_money, replay_transfers
 from ledgerframe.session import publish
 
 SPLIT_SCHEMA = (
@@ -44,8 +38,8 @@ def _batch(rows: dict) -> pa.RecordBatch:
 
 
 class _Chunk:
-    def __init__(self, ledger: int, chunk: int):
-        self.ledger, self.chunk = ledger, chunk
+    def __init__(self, ledger: int, chunk: int, strict: bool):
+        self.ledger, self.chunk, self.strict = ledger, chunk, strict
         self.opening: dict = {}
         self.prefix: dict = {}
         self.balance: dict | None = None
@@ -70,20 +64,7 @@ class _Chunk:
         if self.last_key is not None and seq < self.last_key[1]:
             raise RuntimeError(f"transfers of ledger {self.ledger} are not in seq order")
         self.last_key = (tid, seq)
-        if s not in balance:
-            status = UNKNOWN_SOURCE
-        else:
-            sb = balance[s]
-            if a is None or sb is None or sb < a:
-                status = INSUFFICIENT
-            else:
-                balance[s] = sb - a
-                if d in balance:
-                    if balance[d] is not None:
-                        balance[d] = balance[d] + a
-                    status = APPLIED
-                else:
-                    status = DEBITED_ONLY
+        status = move_money(balance, s, d, a, self.strict)
         self.row(out, kind="transfer", ledger=self.ledger, chunk=self.chunk, transfer_id=tid, seq=seq, src=s, dst=d,
                  amount=a, status=status, src_bal=balance.get(s), dst_bal=balance.get(d), dst_known=d in balance)
 
@@ -99,7 +80,7 @@ class _Chunk:
                          opening=self.opening[a], closing=end)
 
 
-def _replay_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _replay_chunks(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
     """Replay the chunks of one partition, sorted by (ledger, chunk, kind, seq):
     opening balances (kind 0), the chunk's guessed net change of earlier
     chunks (kind 1), then its transfers (kind 2)."""
@@ -112,7 +93,7 @@ def _replay_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if cur is None or key != (cur.ledger, cur.chunk):
                 if cur is not None:
                     cur.close(out)
-                cur = _Chunk(*key)
+                cur = _Chunk(*key, strict)
             k = c["_kind"][i]
             if k == 0:
                 cur.opening[c["account_id"][i]] = c["bal"][i]
@@ -148,7 +129,7 @@ def _prefix(deltas: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def replay_transfers_split(
-    accounts: DataFrame, transfers: DataFrame, chunk_size: int, name: str = "transfer_replay_split"
+    accounts: DataFrame, transfers: DataFrame, chunk_size: int, name: str = "transfer_replay_split", strict: bool = False
 ) -> DataFrame:
     """Replay as :func:`ledgerframe.operators.ledger.replay_transfers`, with ledgers
     of more than ``chunk_size`` transfers cut into chunks replayed in parallel.
@@ -162,7 +143,7 @@ def replay_transfers_split(
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
     )
     if stats.where(F.col("n") > chunk_size).isEmpty():
-        return replay_transfers(accounts, transfers)
+        return replay_transfers(accounts, transfers, strict)
     plan = publish(
         stats.select("ledger", "lo", "hi", F.greatest(F.lit(1), F.ceil(F.col("n") / chunk_size)).cast("int").alias("k")),
         f"{name}_plan",
@@ -196,7 +177,7 @@ def replay_transfers_split(
             allrows.select(*cols)
             .repartition("ledger", "chunk")
             .sortWithinPartitions("ledger", "chunk", "_kind", "seq", "transfer_id")
-            .mapInArrow(_replay_chunks, schema=SPLIT_SCHEMA)
+            .mapInArrow(partial(_replay_chunks, strict=strict), schema=SPLIT_SCHEMA)
         )
 
     empty_prefix = spark.createDataFrame([], "ledger bigint, chunk int, account_id bigint, bal bigint")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import utc_day
 from ledgerframe.operators.constraints import duplicate_keys
 from ledgerframe.operators.ledger import (
+    APPLIED,
     DEBITED_ONLY,
     INSUFFICIENT,
+    MOVED,
+    REJECTED,
     UNKNOWN_SOURCE,
     check_ledgers,
     closing_balances,
@@ -33,9 +36,15 @@ def _accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One month of interest at 1% on every account, exact to four decimals; a new snapshot."""
+    """One month of interest at 1% on every account, exact to four decimals; a new snapshot with its audit lines."""
     acc = _accounts(spark, tables_dir).select("account_id", "balance")
-    return publish(accrue_interest(acc, MONTHLY_RATE, 1, result_type="decimal(22,4)"), "accounts_interest")
+    updated = publish(accrue_interest(acc, MONTHLY_RATE, 1, result_type="decimal(22,4)"), "accounts_interest")
+    publish(_interest_log(updated), "accounts_interest_messages")
+    return updated
+
+
+def _interest_log(updated: DataFrame) -> DataFrame:
+    return change_log(updated, "account_id", F.lit("Interest applied for Account ID: "), F.col("account_id"))
 
 
 MONTHLY_INTEREST_SQL = """
@@ -45,8 +54,7 @@ SELECT account_id, CAST(balance + balance * 0.01 AS DECIMAL(22,4)) AS balance, t
 
 def monthly_interest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit line of the interest run for every account."""
-    acc = accrue_interest(_accounts(spark, tables_dir).select("account_id", "balance"), MONTHLY_RATE, 1)
-    return change_log(acc, "account_id", F.lit("Interest applied for Account ID: "), F.col("account_id"))
+    return _interest_log(accrue_interest(_accounts(spark, tables_dir).select("account_id", "balance"), MONTHLY_RATE, 1))
 
 
 MONTHLY_INTEREST_MESSAGES_SQL = """
@@ -105,7 +113,7 @@ FROM accounts a, s
 LEDGER_CHUNK = 5_000_000
 
 
-def replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Replay every distinct transfer per ledger in seq order, once, as a written table.
 
     Outcomes and closing balances are read from this one materialized run. A
@@ -116,7 +124,7 @@ def replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts = _accounts(spark, tables_dir)
     transfers = read_table(spark, tables_dir, "transfers")
     chunk = int(spark.conf.get("ledgerframe.replay.chunkSize", str(LEDGER_CHUNK)))
-    replayed = publish(replay_transfers_split(accounts, transfers, chunk), "transfer_replay")
+    replayed = publish(replay_transfers_split(accounts, transfers, chunk, strict=strict), "transfer_replay")
     check_ledgers(replayed, accounts)
     return replayed
 
@@ -132,6 +140,51 @@ def transfer_replay_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(closing_balances(replay(spark, tables_dir)), "accounts_after_replay")
 
 
+def strict_transfer_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of a replay that rejects transfers to unknown accounts or without a positive amount.
+
+    The rejected transfers and the closing balances of the same run are written beside it.
+    """
+    replayed = replay(spark, tables_dir, strict=True)
+    outcomes = transfer_outcomes(replayed)
+    publish(outcomes.where(F.col("status") == REJECTED), "transfers_rejected")
+    publish(closing_balances(replayed), "accounts_after_strict_replay")
+    return outcomes.select("transfer_id", "ledger", "seq", "status", "src_balance", "dst_balance")
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every debit and credit of each account in order, with the balance after it.
+
+    Postings are dealt by ranges of (account, seq), so that a busy account is numbered by several tasks:
+    each numbers its own lines, and the lines in earlier ranges are added.
+    """
+    moved = transfer_outcomes(replay(spark, tables_dir)).where(F.col("status").isin(*MOVED))
+    to_itself = (F.col("src") == F.col("dst")) & (F.col("status") == APPLIED)
+    after_debit = F.when(to_itself, F.col("src_balance") - F.col("amount")).otherwise(F.col("src_balance"))
+
+    def posting(account: str, other: str, kind: str, amount: Column, balance: Column) -> Column:
+        return F.struct(
+            F.col(account).alias("account_id"), F.lit(kind).alias("kind"), F.col(other).alias("other_id"),
+            amount.cast("decimal(18,2)").alias("amount"), balance.cast("decimal(18,2)").alias("balance"),
+        )
+
+    debit = posting("src", "dst", "debit", -F.col("amount"), after_debit)
+    credit = posting("dst", "src", "credit", F.col("amount"), F.col("dst_balance"))
+    sides = F.when(F.col("status") == APPLIED, F.array(debit, credit)).otherwise(F.array(debit))
+    lines = moved.select("transfer_id", "seq", F.explode(sides).alias("p")).select("transfer_id", "seq", "p.*")
+    dealt = lines.repartitionByRange("account_id", "seq").withColumn("part", F.spark_partition_id())
+    dealt = publish(dealt, "account_postings")
+    before = dealt.groupBy("account_id", "part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("account_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = before.select("account_id", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"))
+    inside = Window.partitionBy("account_id", "part").orderBy("seq", F.desc("kind"))
+    numbered = dealt.withColumn("line", F.row_number().over(inside)).join(before, ["account_id", "part"])
+    statements = numbered.select(
+        "account_id", (F.col("lines_before") + F.col("line")).alias("line_no"), "transfer_id", "kind", "other_id", "amount", "balance"
+    )
+    return publish(statements, "account_statements")
+
+
 def transfer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit lines of the replay: money moved, or refused for funds."""
     o = transfer_outcomes(replay(spark, tables_dir)).where(F.col("status") != UNKNOWN_SOURCE)

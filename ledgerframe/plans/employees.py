@@ -27,9 +27,15 @@ BONUS_PERCENT = Decimal(10)
 
 
 def department_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raise salaries in department HR by 10%, exact and unrounded; a new snapshot."""
+    """Raise salaries in department HR by 10%, exact and unrounded; a new snapshot with its audit lines."""
     e = read_table(spark, tables_dir, "employees").select("emp_id", "department", "salary")
-    return publish(apply_bonus(e, BONUS_DEPARTMENT, BONUS_PERCENT), "employees_bonus")
+    updated = publish(apply_bonus(e, BONUS_DEPARTMENT, BONUS_PERCENT), "employees_bonus")
+    publish(_bonus_log(updated), "employees_bonus_messages")
+    return updated
+
+
+def _bonus_log(updated: DataFrame) -> DataFrame:
+    return change_log(updated, "emp_id", F.lit("Bonus applied to Employee ID: "), F.col("emp_id"))
 
 
 DEPARTMENT_BONUS_SQL = """
@@ -44,7 +50,7 @@ def department_bonus_messages(spark: SparkSession, tables_dir: str) -> DataFrame
     """Audit line for every employee whose salary was raised."""
     e = apply_bonus(read_table(spark, tables_dir, "employees").select("emp_id", "department", "salary"),
                     BONUS_DEPARTMENT, BONUS_PERCENT)
-    return change_log(e, "emp_id", F.lit("Bonus applied to Employee ID: "), F.col("emp_id"))
+    return _bonus_log(e)
 
 
 DEPARTMENT_BONUS_MESSAGES_SQL = """

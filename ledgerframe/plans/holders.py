@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.changes import merge_changes
+from ledgerframe.operators.changes import change_history, merge_changes
 from ledgerframe.operators.constraints import ColumnSpec, TableSpec, append_rows, check_constraints, load_table
 from ledgerframe.operators.rules import filter_rows
 from ledgerframe.operators.updates import change_log, discount_rate, flag_vip, update_by_keys
@@ -66,10 +66,20 @@ def senior_rate_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One percentage point off the rate of holders older than 60, written as a new snapshot.
 
     Holders are read through their declared schema, so the update sees the
-    declared types whatever the stored file holds.
+    declared types whatever the stored file holds. The audit lines are written
+    from the published snapshot.
     """
     h = load_table(_holders(spark, tables_dir), HOLDERS_SPEC).select("customer_id", "name", "age", "interest_rate")
-    return publish(discount_rate(h, over_age=60, points=1), "holders_discounted")
+    updated = publish(discount_rate(h, over_age=60, points=1), "holders_discounted")
+    publish(_discount_log(updated), "holders_discounted_messages")
+    return updated
+
+
+def _discount_log(updated: DataFrame) -> DataFrame:
+    return change_log(
+        updated, "customer_id", F.lit("1% discount applied for: "), F.col("name"), F.lit(" (Customer ID: "),
+        F.col("customer_id"), F.lit(")"),
+    )
 
 
 SENIOR_DISCOUNT_SQL = """
@@ -82,11 +92,7 @@ FROM holders
 
 def senior_discount_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit lines of the senior discount, one per lowered rate."""
-    h = discount_rate(_holders(spark, tables_dir).select("customer_id", "name", "age", "interest_rate"))
-    return change_log(
-        h, "customer_id", F.lit("1% discount applied for: "), F.col("name"), F.lit(" (Customer ID: "),
-        F.col("customer_id"), F.lit(")"),
-    )
+    return _discount_log(discount_rate(_holders(spark, tables_dir).select("customer_id", "name", "age", "interest_rate")))
 
 
 SENIOR_DISCOUNT_MESSAGES_SQL = """
@@ -96,9 +102,18 @@ FROM holders WHERE age > 60
 
 
 def vip_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flag holders with a balance above 10000 as VIP, never demoting; written as a new snapshot."""
-    h = _holders(spark, tables_dir).select("customer_id", "balance", "is_vip")
-    return publish(flag_vip(h, over_balance=10000), "holders_vip")
+    """Flag holders with a balance above 10000 as VIP, never demoting; a new snapshot with its audit lines beside it."""
+    h = _holders(spark, tables_dir).select("customer_id", "name", "balance", "is_vip")
+    updated = publish(flag_vip(h, over_balance=10000), "holders_vip")
+    publish(_promotion_log(updated), "holders_vip_messages")
+    return updated.drop("name")
+
+
+def _promotion_log(updated: DataFrame) -> DataFrame:
+    return change_log(
+        updated, "customer_id", F.lit("Promoted to VIP: "), F.col("name"), F.lit(" (Customer ID: "),
+        F.col("customer_id"), F.lit(")"),
+    )
 
 
 VIP_PROMOTION_SQL = """
@@ -110,11 +125,7 @@ FROM holders
 
 def vip_promotion_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit lines of the VIP promotion, one per holder above 10000, flagged before or not."""
-    h = flag_vip(_holders(spark, tables_dir).select("customer_id", "name", "balance", "is_vip"))
-    return change_log(
-        h, "customer_id", F.lit("Promoted to VIP: "), F.col("name"), F.lit(" (Customer ID: "),
-        F.col("customer_id"), F.lit(")"),
-    )
+    return _promotion_log(flag_vip(_holders(spark, tables_dir).select("customer_id", "name", "balance", "is_vip")))
 
 
 VIP_PROMOTION_MESSAGES_SQL = """
@@ -155,6 +166,12 @@ def holder_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(_merge(spark, tables_dir), "holders_merged")
 
 
+def holder_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit trail of the merge: every applied change with the holder's values before and after."""
+    changes = read_table(spark, tables_dir, "holder_updates")
+    return publish(change_history(_holders(spark, tables_dir), changes, "customer_id", HOLDER_VALUES), "holder_change_history")
+
+
 HOLDER_MERGE_SQL_TEMPLATE = """
 WITH c AS (SELECT DISTINCT * FROM holder_updates {where}),
 latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC) AS rn FROM c) WHERE rn = 1)
