@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -24,6 +25,8 @@ BINS = 64
 LEVELS = 3
 #: Texts are parsed together until they have so many characters.
 TOGETHER = 200_000
+#: Rows of which the texts are held as Python strings at once.
+ROWS = 256
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOWEST = np.array([(i & -i).bit_length() - 1 if i else 0 for i in range(256)], np.uint8)
@@ -102,12 +105,15 @@ def fingerprint_texts(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     kept = [f for f in docs.schema.fields if f.name not in columns]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{new}` string" for new in columns.values()])
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.assign(**{new: fingerprints([t or "" for t in batch[old]]) for old, new in columns.items()}).drop(columns=list(columns))
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                found = [pa.array(fingerprints(part.column(old).to_pylist()), pa.string()) for old in columns]
+                yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + found, [f.name for f in kept] + list(columns.values()))
 
     filled = docs.select(*[f.name for f in kept], *[F.coalesce(c, F.lit("")).alias(c) for c in columns])
-    return filled.mapInPandas(add, schema)
+    return filled.mapInArrow(add, schema)
 
 
 @F.pandas_udf(DoubleType())
