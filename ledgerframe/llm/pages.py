@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm import nets
 
-#: Pages that the labeller learns from, at most; those with the smallest hash of their html.
+#: Pages that the labeller learns from, at most: those with the smallest hashes.
 SAMPLE_PAGES = 400
 #: Rows of the table that tags and words are hashed to, and numbers in each row.
 HASHES, WIDTH = 4096, 8
@@ -235,11 +235,18 @@ def train_labeller(pages: list[str], seed: int = 0) -> Labeller:
     return labeller
 
 
+def _sample(pages: DataFrame) -> list[str]:
+    """SAMPLE_PAGES different pages at most. Only their hashes are sorted, so that few pages travel."""
+    hashed = pages.select(F.xxhash64("html").alias("hash"), "html")
+    limit = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(limit).cast("long")).groupBy("hash").agg(F.min("html").alias("html"))
+    return [r["html"] for r in chosen.orderBy("hash").collect()]
+
+
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """All columns of ``pages`` but the html, then text (main blocks joined by spaces) and n_chars."""
     html = F.coalesce(pages[html_col], F.lit(""))
-    sample = pages.select(html.alias("html")).where("html != ''").orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES)
-    labeller = train_labeller([r["html"] for r in sample.collect()])
+    labeller = train_labeller(_sample(pages.select(html.alias("html")).where("html != ''")))
     kept = [f for f in pages.schema.fields if f.name not in (html_col, "text", "n_chars")]
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
