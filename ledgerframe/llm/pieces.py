@@ -26,6 +26,8 @@ SPACE = "▁"
 REMEMBERED = 500_000
 #: Longer words are searched anew each time, through a window that moves on.
 SHORT = 48
+#: Rows of which the texts and ids are held as Python objects at once.
+ROWS = 256
 
 
 class Pieces:
@@ -194,11 +196,13 @@ def encode_texts(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_c
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            ids = [pieces.encode(t) for t in texts]
-            exact = [pieces.decode(i) == t for i, t in zip(ids, texts, strict=True)]
-            columns = [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32()), pa.array(exact)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_ids", "exact"])
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                texts = part.column("text").to_pylist()
+                ids = [pieces.encode(t) for t in texts]
+                exact = [pieces.decode(i) == t for i, t in zip(ids, texts, strict=True)]
+                columns = [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32()), pa.array(exact)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_ids", "exact"])
 
     rows = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     return rows.mapInArrow(encode, schema)
