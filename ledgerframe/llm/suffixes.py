@@ -37,7 +37,7 @@ SHORT = 8
 #: Size of the bit sets: 16 MB each, whatever the size of the corpus.
 FILTER_BITS = 2**27
 #: Texts are hashed together until they have so many bytes.
-TOGETHER = 200_000
+TOGETHER = 100_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LAST = 2**63 - 1
