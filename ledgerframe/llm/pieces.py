@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +38,7 @@ class Pieces:
         self.scores = {piece: score for piece, (_, score) in ranks.items()}
         self.texts = {i: piece for piece, i in self.ids.items()}
         self.first_byte = first_byte
+        self.texts |= {first_byte + b: chr(b) for b in range(128)}
         self.longest = max(map(len, ranks))
         if any(SPACE in piece.lstrip(SPACE) for piece in ranks):
             raise ValueError("pieces that go on after a space are not supported")
@@ -81,18 +82,25 @@ class Pieces:
             if len(self.stable) >= REMEMBERED:
                 self.stable.clear()
             scores = self.scores
-            known = self.stable[left, right] = not any(
-                came_a >= gone_b and came_b > gone_a and (score := scores.get(a + b)) is not None and score > gone_a and score >= gone_b
-                for a, came_a, gone_a in self.edge(left, 1)
-                for b, came_b, gone_b in self.edge(right, 0)
-            )
+            known = self.stable[left, right] = self.find_stable(left, right)
         return known
 
+    def find_stable(self, left: str, right: str) -> bool:
+        scores, on_right = self.scores, self.edge(right, 0)
+        for a, came_a, gone_a in self.edge(left, 1):
+            for b, came_b, gone_b in on_right:
+                if came_a >= gone_b and came_b > gone_a:
+                    score = scores.get(a + b)
+                    if score is not None and score > gone_a and score >= gone_b:
+                        return False
+        return True
+
     def search_word(self, word: str) -> list[str]:
         """The pieces of a short word.
 
         The best path to a boundary depends only on the text before it. So the search goes on from the
-        longest beginning that an earlier word had too.
+        longest beginning that an earlier word had too. Only one last piece fits each boundary; most often it
+        is the one before with a character more, or a short one, so these are tried first.
         """
         ids, last, stable = self.ids, self.last, self.stable
         if len(last) >= REMEMBERED:
@@ -100,8 +108,9 @@ class Pieces:
         n = known = len(word)
         while known and word[:known] not in last:
             known -= 1
+        before = len(last[word[:known]]) if known else 0
         for end in range(known + 1, n + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in (end - 1 - before, *range(end - 1, max(0, end - self.longest) - 1, -1)):
                 piece = word[start:end]
                 if piece in ids or end - start == 1:
                     if start == 0:
@@ -111,6 +120,7 @@ class Pieces:
                     if fits or (fits is None and self.is_stable(left, piece)):
                         break
             last[word[:end]] = piece
+            before = len(piece)
         path = []
         while n:
             path.append(last[word[:n]])
@@ -161,7 +171,11 @@ class Pieces:
             out += ids
         return out
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
+        try:  # most texts need no bytes beyond ASCII
+            return "".join([self.texts[i] for i in ids]).replace(SPACE, " ")[1:]
+        except KeyError:
+            pass
         out, raw = [], bytearray()
         for i in ids:
             piece = self.texts.get(i)
