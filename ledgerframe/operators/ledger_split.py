@@ -157,7 +157,8 @@ def replay_transfers_split(
         "ledger", "chunk", F.lit(0).alias("_kind"), "account_id", "bal", (F.col("chunk") == F.col("k") - 1).alias("_last")
     )
     chunk = F.when(F.col("k") == 1, F.lit(0)).otherwise(
-        F.floor((F.col("seq") - F.col("lo")) * F.col("k") / (F.col("hi") - F.col("lo") + 1))
+        # As doubles, widely spaced seq values cannot overflow; equal ones still share a chunk, and order is kept.
+        F.least(F.floor((F.col("seq").cast("double") - F.col("lo")) / (F.col("hi").cast("double") - F.col("lo") + 1) * F.col("k")), F.col("k") - 1)
     ).cast("int")
     tr_rows = publish(
         transfers.join(plan, "ledger").select(
