@@ -63,7 +63,8 @@ class Block:
 @dataclass
 class _Open:
     tag: str
-    path: frozenset[str]
+    tags: frozenset[str]  # of the element and those around it
+    path: frozenset[str]  # the tags and the words of their classes, ids and roles
 
 
 class _Reader(HTMLParser):
@@ -72,7 +73,7 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [_Open("", frozenset())]
+        self.open = [_Open("", frozenset(), frozenset())]
         self.parts: list[str] = []
         self.linked = 0
 
@@ -103,7 +104,8 @@ class _Reader(HTMLParser):
             self.parts.append(" ")
         if tag not in VOID:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
-            self.open.append(_Open(tag, self.open[-1].path | {tag, *re.findall(r"[a-z]+", names.lower())}))
+            around = self.open[-1]
+            self.open.append(_Open(tag, around.tags | {tag}, around.path | {tag, *re.findall(r"[a-z]+", names.lower())}))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -112,9 +114,9 @@ class _Reader(HTMLParser):
             self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].path & HIDDEN_TAGS:
+        if not self.open[-1].tags & HIDDEN_TAGS:
             self.parts.append(data)
-            if "a" in self.open[-1].path:
+            if "a" in self.open[-1].tags:
                 self.linked += len(data)
 
 

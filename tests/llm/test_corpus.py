@@ -132,6 +132,14 @@ def test_page_text(spark):
     assert got[30]["text"] == got[31]["text"] == ""
 
 
+def test_page_text_within_classes_named_like_hidden_tags(spark):
+    page = '<html><head><title>T</title></head><body class="page-template"><nav><a href=/>Home</a></nav><article><h1 class="entry-title">Headline</h1><div class="article-head" id="a">Text {} here<button>Go</button></div></article></body></html>'
+    blocks = pages.read_blocks(page.format(1))
+    assert [(b.text, b.linked) for b in blocks] == [("Home", 4), ("Headline", 0), ("Text 1 here", 0)]
+    made = spark.createDataFrame([(i, page.format(i)) for i in range(30)], "page_id long, html string")
+    assert {r["page_id"]: r["text"] for r in pages.extract_text(made).collect()} == {i: f"Headline Text {i} here" for i in range(30)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(4)
     made = []  # invented texts; the word "grumblefex" is the made-up insult
