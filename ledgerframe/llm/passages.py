@@ -2,7 +2,8 @@
 
 Lines are normalised (case, white space) and grouped by digest over the corpus. The earliest occurrence,
 by document id and then position, stays; the others are cut out, and their offsets in the original text
-are returned. Lines of fewer than ``min_words`` words repeat by chance and stay.
+are returned. Blank lines stay. So do lines of fewer than ``min_words`` words, which are split at spaces: in
+scripts without spaces a long line is one word.
 
 Null and empty texts come back empty. A text without line feeds is one line.
 """
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.lines import cut_lines, digest, later_occurrences, normal, place, with_key
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document without the lines that stand earlier in the corpus; columns as ``lines.cut_lines``."""
     keyed = with_key(docs, id_col, text_col)
     units = keyed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "unit")).withColumn("unit", normal(F.col("unit")))
-    units = units.where(F.size(F.split("unit", " ")) >= min_words)
+    units = units.where((F.col("unit") != "") & (F.size(F.split("unit", " ")) >= min_words))
     units = units.select("doc_id", "text_hash", "line", digest(F.col("unit")).alias("digest"), place("line").alias("place"))
     return cut_lines(keyed, later_occurrences(units))

@@ -88,6 +88,13 @@ def test_lines_and_windows(spark, docs, nothing, rows):
     assert line_windows.drop_repeated_windows(nothing).count() == passages.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_repeated_lines(spark):
+    made = spark.createDataFrame([(1, "All rights reserved.\n\n長い段落には空白がない\nend"), (2, "new\n\nall  rights reserved.\n \n長い段落には空白がない\nEnd")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in passages.drop_repeated_lines(made).collect()} == {1: made.first()["text"], 2: "new\n\n "}
+    longer = passages.drop_repeated_lines(made, min_words=3).where("doc_id = 2").first()
+    assert longer["text"] == "new\n\n \n長い段落には空白がない\nEnd"
+
+
 def test_near_copies(spark, docs, nothing, rows):
     classes = {r["doc_id"]: r["class_id"] for r in near_copies.near_classes(docs).collect()}
     assert classes[0] == classes[1] == classes[2] == 0 and classes[6] == classes[7] and classes[5] == 5
