@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.running import running_total
 from ledgerframe.session import publish
 
-GOLDEN = 0.6180339887498949
+#: As a decimal, so that late points of the sequence are as exact as early ones.
+GOLDEN = Decimal("0.6180339887498948482045868")
 #: The unit interval is cut into so many cells, to look up a point's source by an equality join.
 CELLS = 1024
 #: Documents and slots that one task orders at a time, about.
@@ -70,14 +72,14 @@ def _slots(sources: DataFrame) -> DataFrame:
     """source_no, block, slot: when each source's blocks come up in the mix.
 
     ``sources``: source_no, blocks. The sequence meets an interval of length w within 2.7/w points, so
-    three points per block serve even a source with one block.
+    three points per block serve every block, also that of a source with only one.
     """
     upto = Window.orderBy("source_no")
     shares = sources.where("blocks > 0").withColumn("high", F.sum("blocks").over(upto)).withColumn("total", F.sum("blocks").over(Window.partitionBy()))
     shares = shares.select("source_no", "blocks", ((F.col("high") - F.col("blocks")) / F.col("total")).alias("low"), (F.col("high") / F.col("total")).alias("high"))
     cells = F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))
     total = sources.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
-    points = sources.sparkSession.range(3 * total).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1.0).alias("point"))
+    points = sources.sparkSession.range(3 * total).select(F.col("id").alias("slot"), (F.col("id").cast("decimal(12,0)") * F.lit(GOLDEN) % 1).cast("double").alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * CELLS))
     drawn = points.join(shares.withColumn("cell", F.explode(cells)), "cell").where("point >= low and point < high")
     drawn = drawn.select("source_no", "blocks", "slot", F.floor(F.col("slot") / PART_ROWS).alias("part"), F.lit(1).alias("one"))
@@ -117,7 +119,7 @@ def mix_sources(
         (F.least("to", (F.col("block") + 1) * block_words) - piece_from).alias("words"),
     )
     needed = sources.select("source_no", F.ceil(F.round("target") / block_words).alias("blocks"))
-    schedule = pieces.join(_slots(needed), ["source_no", "block"], "left").drop("block")
+    schedule = pieces.join(_slots(needed), ["source_no", "block"]).drop("block")
     return Mix(rows, schedule)
 
 
@@ -130,9 +132,9 @@ def words_taken(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as the mix begins them, in no particular order; texts without words are left out."""
-    times = F.size(F.collect_set("round"))
-    begun = mix.schedule.where("first_word = 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(times.alias("times"))
+    """The rows of ``docs`` as often as the mix begins them, in the order of their slots; texts without words are left out."""
+    turn = F.min(F.struct("slot", "round", "start"))
+    begun = mix.schedule.where("first_word = 0").groupBy(F.col("doc_id").alias("mixed_id"), "round").agg(turn.alias("turn"))
     rows = docs.select(docs[id_col].alias("row_id"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     rows = rows.join(begun, F.col("row_id").eqNullSafe(F.col("mixed_id")))
-    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
+    return rows.select("doc", "turn").orderBy("turn").select("doc.*")

@@ -59,6 +59,20 @@ def test_source_mix(docs, nothing, rows):
     assert mixing.words_taken(mixing.mix_sources(nothing)).count() == 0
 
 
+def test_mix_follows_the_schedule(spark):
+    blocks = {1: 1, 2: 4000, 3: 0, 4: 37, 5: 1}
+    slots = mixing._slots(spark.createDataFrame(list(blocks.items()), "source_no int, blocks long")).collect()
+    assert sorted((r["source_no"], r["block"]) for r in slots) == [(s, b) for s, n in blocks.items() for b in range(n)]
+    assert len({r["slot"] for r in slots}) == len(slots)
+    made = spark.createDataFrame([(i, "word " * 16, "abc"[i % 3]) for i in range(600)], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(made, block_words=16)
+    order = [r["doc_id"] for r in mix.schedule.where("first_word = 0").orderBy("slot").collect()]
+    mixed = mixing.mixed_documents(made, mix).collect()
+    assert [r["doc_id"] for r in mixed] == order
+    for n in (50, 200, 400):  # the weights are 5, 2 and 1
+        assert all(abs(sum(r["source"] == s for r in mixed[:n]) - n * w / 8) < 5 for s, w in (("a", 5), ("b", 2), ("c", 1)))
+
+
 def test_repeated_strings(docs, nothing, rows):
     seen, wanted = {}, {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
