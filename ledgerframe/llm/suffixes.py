@@ -1,9 +1,9 @@
-"""Substring deduplication by a depth-limited radix sort of suffixes.
+"""Substring deduplication by grouping suffixes by hashes, up to a limited depth.
 
 Every byte that lies in a DEPTH-byte string which also starts earlier in the corpus is removed. Suffixes are
-told apart only up to DEPTH bytes, by most-significant-digit passes: each pass groups them by a longer
-shared digit, and only groups with several members go on. After the last pass, suffixes in one group are
-exactly the repeated strings.
+told apart only up to DEPTH bytes, and never sorted. Each of three passes groups them by the hash of a longer
+string that they share, their digit, and only groups with several members go on. After the last pass, suffixes
+in one group are exactly the repeated strings.
 
 Suffixes travel in runs, not one by one. All suffixes of a text whose first DEPTH bytes have the same
 smallest DIGIT-byte hash, at the same place, are one run; equal strings always lie at the same offset of
