@@ -123,6 +123,15 @@ def test_near_copies(spark, docs, nothing, rows):
     assert {r["class_id"] for r in chain.collect()} == {0}
 
 
+def test_near_copies_with_repeated_passages(spark):
+    rng, made = random.Random(6), []
+    for i in range(0, 200, 2):  # pairs that share 86% of their shingles; one text repeats half of them
+        half, rest = prose(rng, 100), prose(rng, 100)
+        made += [(i, f"{half} {rest} {prose(rng, 14)}"), (i + 1, f"{half} " * 40 + f"{rest} {prose(rng, 14)}")]
+    classes = near_copies.near_classes(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert all(r["class_id"] == r["doc_id"] // 2 * 2 for r in classes)
+
+
 def test_token_ids(docs, nothing, rows):
     sentencepiece = pytest.importorskip("sentencepiece")
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
