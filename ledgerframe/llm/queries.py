@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import exact, line_windows, mixing, near_copies, pages, passages, pieces, suffixes, toxicity
+from ledgerframe.llm import exact, fertility, line_windows, mixing, near_copies, pages, passages, pieces, suffixes, toxicity
 from ledgerframe.session import read_table
 
 
@@ -56,3 +56,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the bytes of 100-byte strings that start earlier in the corpus."""
     cut = suffixes.drop_repeated_strings(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return fertility.judge_texts(read_table(spark, tables_dir, "documents"), fertility.load_model())
