@@ -1,15 +1,12 @@
-"""Exact parallel replay of ledgers too large for one task.
-
-A large ledger's transfers are cut into chunks by seq range. Every chunk is
-replayed in parallel from a guess of its starting balances: the opening
-balances plus the net change of all earlier chunks as last computed. Then the
-guesses are recomputed from the new net changes, and only chunks whose
-starting balances changed are replayed again. At the fixpoint every chunk
-starts from exactly the balances the earlier chunks leave, which is the
-sequential replay; chunk 0 is exact from the start, so after r rounds at least
-chunks 0..r are final and the loop ends within the number of chunks. Refusals
-usually depend on balances far from their thresholds, so few chunks change
-after the first correction.
+"""Exact replay of ordered transfers, in parallel also within one ledger.
+
+Every ledger is cut into chunks of equally many transfers, and all chunks are replayed at once. A chunk only
+holds the accounts that its transfers name. The first starts from the opening balances; the others start from
+a guess. For each account, a chunk reports by how much its starting balance may rise or fall before any
+outcome would change. Then the balances that the earlier chunks leave are added up. Where they lie within those
+ranges, the outcomes stand, and balances only move by the difference. A chunk with a start outside its range
+runs again, joined with its neighbour into a chunk of twice the length. So the number of passes grows with the
+logarithm of the number of chunks, and the result is that of the transfers one after another.
 """
 
 from functools import partial
@@ -19,185 +16,167 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.operators.ledger import _cents, move_money, replay_transfers
+from ledgerframe.operators.ledger import REJECTED, _cents, move_money
+from ledgerframe.operators.numbering import ranked
 from ledgerframe.session import publish
 
-SPLIT_SCHEMA = (
-    "kind string, ledger bigint, chunk int, transfer_id bigint, seq bigint, src bigint, dst bigint, "
-    "amount bigint, status string, src_bal bigint, dst_bal bigint, dst_known boolean, "
-    "account_id bigint, opening bigint, closing bigint, delta bigint"
+#: Transfers that one chunk holds.
+CHUNK = 200_000
+#: {m} is the type of money: whole cents, or a smaller unit that needs wider numbers.
+SCHEMA = (
+    "kind string, ledger bigint, chunk bigint, rank bigint, transfer_id bigint, seq bigint, src bigint, dst bigint, "
+    "amount {m}, status string, src_bal {m}, dst_bal {m}, dst_known boolean, "
+    "account_id bigint, base {m}, opening {m}, closing {m}, low {m}, high {m}"
 )
-_FIELDS = [f.split()[0] for f in SPLIT_SCHEMA.split(", ")]
-_TYPES = {"kind": pa.string(), "status": pa.string(), "dst_known": pa.bool_(), "chunk": pa.int32()}
-_ARROW = pa.schema([(n, _TYPES.get(n, pa.int64())) for n in _FIELDS])
+_FIELDS = [f.split()[0] for f in SCHEMA.split(", ")]
+_MONEY = [f.split()[0] for f in SCHEMA.split(", ") if f.endswith("{m}")]
+_OTHER = {"kind": pa.string(), "status": pa.string(), "dst_known": pa.bool_()}
+_NO_TRANSFER, _NO_ACCOUNT = (None,) * 10, (None,) * 6
 _FLUSH = 8192
 
 
-def _batch(rows: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) for f in _ARROW], schema=_ARROW)
+def _batch(rows: list[tuple], money: pa.DataType) -> pa.RecordBatch:
+    types = [money if f in _MONEY else _OTHER.get(f, pa.int64()) for f in _FIELDS]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=_FIELDS)
 
 
 class _Chunk:
+    """Balances of the accounts that a chunk names, and how far each may start away from where it did."""
+
     def __init__(self, ledger: int, chunk: int, strict: bool):
         self.ledger, self.chunk, self.strict = ledger, chunk, strict
-        self.opening: dict = {}
-        self.prefix: dict = {}
-        self.balance: dict | None = None
-        self.last = False
-        self.last_key = None
-
-    def start(self) -> dict:
-        if self.balance is None:
-            self.balance = {
-                a: (None if b is None else b + self.prefix.get(a, 0)) for a, b in self.opening.items()
-            }
-        return self.balance
-
-    def row(self, out: dict, **values) -> None:
-        for f in _FIELDS:
-            out[f].append(values.get(f))
-
-    def transfer(self, tid, seq, s, d, a, out) -> None:
-        balance = self.start()
-        if (tid, seq) == self.last_key:
-            return
-        if self.last_key is not None and seq < self.last_key[1]:
-            raise RuntimeError(f"transfers of ledger {self.ledger} are not in seq order")
-        self.last_key = (tid, seq)
-        status = move_money(balance, s, d, a, self.strict)
-        self.row(out, kind="transfer", ledger=self.ledger, chunk=self.chunk, transfer_id=tid, seq=seq, src=s, dst=d,
-                 amount=a, status=status, src_bal=balance.get(s), dst_bal=balance.get(d), dst_known=d in balance)
-
-    def close(self, out: dict) -> None:
-        balance = self.start()
-        for a, end in balance.items():
-            if end is not None:
-                begin = self.opening[a] + self.prefix.get(a, 0)
-                if end != begin:
-                    self.row(out, kind="delta", ledger=self.ledger, chunk=self.chunk, account_id=a, delta=end - begin)
-            if self.last:
-                self.row(out, kind="account", ledger=self.ledger, chunk=self.chunk, account_id=a,
-                         opening=self.opening[a], closing=end)
-
-
-def _replay_chunks(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
-    """Replay the chunks of one partition, sorted by (ledger, chunk, kind, seq):
-    opening balances (kind 0), the chunk's guessed net change of earlier
-    chunks (kind 1), then its transfers (kind 2)."""
-    cur = None
-    out = {f: [] for f in _FIELDS}
+        self.base: dict = {}
+        self.start: dict = {}
+        self.balance: dict = {}
+        self.fall: dict = {}
+        self.rise: dict = {}
+
+    def account(self, account_id: int, base: int | None, start: int | None) -> None:
+        self.base[account_id] = base
+        self.start[account_id] = self.balance[account_id] = start
+
+    def transfer(self, s: int, d: int, amount: int | None) -> tuple:
+        """Outcome, both balances after it, and whether the destination is an account."""
+        balance = self.balance
+        held = balance.get(s)
+        status = move_money(balance, s, d, amount, self.strict)
+        if held is not None and amount is not None and status != REJECTED:
+            spare = held - amount
+            if spare >= 0:
+                if spare < self.fall.get(s, spare + 1):
+                    self.fall[s] = spare
+            elif -spare <= self.rise.get(s, -spare):
+                self.rise[s] = -spare - 1
+        return status, balance.get(s), balance.get(d), d in balance
+
+    def accounts(self) -> Iterator[tuple]:
+        """The last columns of SCHEMA for each account with a balance."""
+        for a, start in self.start.items():
+            if start is not None:
+                low = start - self.fall[a] if a in self.fall else None
+                high = start + self.rise[a] if a in self.rise else None
+                yield "account", self.ledger, self.chunk, *_NO_TRANSFER, a, self.base[a], start, self.balance[a], low, high
+
+
+def _replay(batches: Iterator[pa.RecordBatch], strict: bool, money: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Replay chunks that come sorted by (ledger, chunk, rank): the accounts, which have no rank, then the transfers."""
+    whole = (lambda v: v) if pa.types.is_integer(money) else (lambda v: None if v is None else int(v))
+    now, out = None, []
     for batch in batches:
-        c = batch.to_pydict()
-        for i in range(batch.num_rows):
-            key = (c["ledger"][i], c["chunk"][i])
-            if cur is None or key != (cur.ledger, cur.chunk):
-                if cur is not None:
-                    cur.close(out)
-                cur = _Chunk(*key, strict)
-            k = c["_kind"][i]
-            if k == 0:
-                cur.opening[c["account_id"][i]] = c["bal"][i]
-                cur.last = bool(c["_last"][i])
-            elif k == 1:
-                cur.prefix[c["account_id"][i]] = c["bal"][i]
+        cols = [batch.column(c).to_pylist() for c in ("ledger", "chunk", "rank", "account_id", "base", "start", "transfer_id", "seq", "src", "dst", "amt")]
+        for ledger, chunk, rank, account_id, base, start, tid, seq, s, d, amount in zip(*cols):
+            if now is None or (ledger, chunk) != (now.ledger, now.chunk):
+                if now:
+                    out.extend(now.accounts())
+                now = _Chunk(ledger, chunk, strict)
+            if rank is None:
+                now.account(account_id, whole(base), whole(start))
             else:
-                cur.transfer(c["transfer_id"][i], c["seq"][i], c["src"][i], c["dst"][i], c["amt"][i], out)
-        if len(out["kind"]) >= _FLUSH:
-            yield _batch(out)
-            out = {f: [] for f in _FIELDS}
-    if cur is not None:
-        cur.close(out)
-    if out["kind"]:
-        yield _batch(out)
-
-
-def _prefix(deltas: DataFrame, plan: DataFrame) -> DataFrame:
-    """(ledger, chunk, account_id, bal): sum of the deltas of all earlier chunks, per account."""
-    cum = deltas.groupBy("ledger", "account_id", "chunk").agg(F.sum("delta").alias("_d"))
-    w = Window.partitionBy("ledger", "account_id").orderBy("chunk")
-    cum = (
-        cum.withColumn("_cum", F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_next", F.lead("chunk").over(w))
-        .join(plan.select("ledger", "k"), "ledger")
-    )
-    # The running sum after chunk j is what chunks j+1 up to the next chunk with a
-    # change (inclusive) start from; after the last change it holds to the end.
-    upto = F.coalesce(F.col("_next"), F.col("k") - 1)
-    return cum.where(F.col("chunk") + 1 <= upto).select(
-        "ledger", "account_id", F.explode(F.sequence(F.col("chunk") + 1, upto)).alias("chunk"), F.col("_cum").alias("bal")
-    )
+                amount = whole(amount)
+                out.append(("transfer", ledger, chunk, rank, tid, seq, s, d, amount, *now.transfer(s, d, amount), *_NO_ACCOUNT))
+        if len(out) >= _FLUSH:
+            yield _batch(out, money)
+            out = []
+    if now:
+        out.extend(now.accounts())
+    if out:
+        yield _batch(out, money)
 
 
-def replay_transfers_split(
-    accounts: DataFrame, transfers: DataFrame, chunk_size: int, name: str = "transfer_replay_split", strict: bool = False
-) -> DataFrame:
-    """Replay as :func:`ledgerframe.operators.ledger.replay_transfers`, with ledgers
-    of more than ``chunk_size`` transfers cut into chunks replayed in parallel.
+def _true_start(runs: DataFrame) -> DataFrame:
+    """Add ``held``: what an account really holds before a chunk, by the changes of all earlier ones."""
+    earlier = Window.partitionBy("ledger", "account_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.sum(F.col("closing") - F.col("opening")).over(earlier)
+    return runs.withColumn("held", (F.col("base") + F.coalesce(change, F.lit(0))).cast(runs.schema["base"].dataType))
 
-    Returns the same tagged frame (kinds 'transfer' and 'account'). Each round
-    is written under the work folder, so lineage stays short; the number of
-    rounds is at most the largest ledger's number of chunks.
+
+def replay_transfers_split(accounts: DataFrame, transfers: DataFrame, chunk_size: int = CHUNK, name: str = "transfer_replay", strict: bool = False) -> DataFrame:
+    """Replay all distinct transfers of each ledger in ascending seq, each guarded by the balances left by the earlier ones.
+
+    The rows are those of :func:`ledgerframe.operators.ledger.replay_transfers`, in cents, and ``rank``, the
+    transfer's zero-based place in its ledger.
     """
-    spark = accounts.sparkSession
-    stats = transfers.groupBy("ledger").agg(
-        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
-    )
-    if stats.where(F.col("n") > chunk_size).isEmpty():
-        return replay_transfers(accounts, transfers, strict)
-    plan = publish(
-        stats.select("ledger", "lo", "hi", F.greatest(F.lit(1), F.ceil(F.col("n") / chunk_size)).cast("int").alias("k")),
-        f"{name}_plan",
-    )
+    opened = accounts.select("ledger", "account_id", _cents(F.col("balance")).alias("base"))
+    moves = transfers.select("ledger", "seq", "transfer_id", "src", "dst", _cents(F.col("amount")).alias("amt"))
+    return replay_in_order(opened, moves, ["seq", "transfer_id"], chunk_size, name, strict)
 
-    acc = accounts.select(F.col("ledger").cast("bigint").alias("ledger"), "account_id", _cents(F.col("balance")).alias("bal"))
-    acc_k = acc.join(plan.select("ledger", "k"), "ledger", "left").withColumn("k", F.coalesce("k", F.lit(1)))
-    acc_rows = acc_k.select(
-        "ledger", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("chunk"), "account_id", "bal", "k"
-    ).select(
-        "ledger", "chunk", F.lit(0).alias("_kind"), "account_id", "bal", (F.col("chunk") == F.col("k") - 1).alias("_last")
-    )
-    chunk = F.when(F.col("k") == 1, F.lit(0)).otherwise(
-        # As doubles, widely spaced seq values cannot overflow; equal ones still share a chunk, and order is kept.
-        F.least(F.floor((F.col("seq").cast("double") - F.col("lo")) / (F.col("hi").cast("double") - F.col("lo") + 1) * F.col("k")), F.col("k") - 1)
-    ).cast("int")
-    tr_rows = publish(
-        transfers.join(plan, "ledger").select(
-            F.col("ledger").cast("bigint").alias("ledger"), chunk.alias("chunk"), F.lit(2).alias("_kind"),
-            "transfer_id", "seq", "src", "dst", _cents(F.col("amount")).alias("amt"),
-        ),
-        f"{name}_transfers",
+
+def replay_in_order(opened: DataFrame, moves: DataFrame, order: list[str], chunk_size: int = CHUNK, name: str = "transfer_replay", strict: bool = False) -> DataFrame:
+    """The replay with money in whole numbers of any unit, bigint or decimal(38,0), and transfers in any ``order``.
+
+    ``opened``: ledger, account_id, base (the opening balance). ``moves``: ledger, seq, transfer_id, src, dst, amt
+    and the columns of ``order``.
+    """
+    m = opened.schema["base"].dataType.simpleString()
+    money = pa.int64() if m == "bigint" else pa.decimal128(38, 0)
+    schema = SCHEMA.format(m=m)
+    moves = ranked(moves, "ledger", order, f"{name}_order", unique=True)
+    moves = moves.select("ledger", "seq", "transfer_id", "src", "dst", "amt", "rank", F.floor(F.col("rank") / chunk_size).alias("chunk"))
+    named = moves.select("ledger", "chunk", F.explode(F.array("src", "dst")).alias("account_id")).distinct()
+    parties = publish(named.join(opened, ["ledger", "account_id"]), f"{name}_parties")
+
+    def run(starts: DataFrame, todo: DataFrame) -> DataFrame:
+        rows = starts.unionByName(todo, allowMissingColumns=True)
+        dealt = rows.repartition("ledger", "chunk").sortWithinPartitions("ledger", "chunk", "rank")
+        return publish(dealt.mapInArrow(partial(_replay, strict=strict, money=money), schema), f"{name}_pass")
+
+    done = run(parties.withColumn("start", F.col("base")), moves)
+    if not parties.where("chunk > 0").isEmpty():
+        done = _settled(done, parties, moves, run, name)
+    change = done.where("kind = 'account'").groupBy("account_id").agg(F.sum(F.col("closing") - F.col("opening")).alias("change"))
+    closing = (F.col("base") + F.coalesce("change", F.lit(0))).cast(m)
+    ends = opened.join(change, "account_id", "left").select(
+        F.lit("account").alias("kind"), "ledger", "account_id", F.col("base").alias("opening"), closing.alias("closing")
     )
-    cols = ["ledger", "chunk", "_kind", "account_id", "bal", "_last", "transfer_id", "seq", "src", "dst", "amt"]
-
-    def rows(prefix: DataFrame, todo: DataFrame | None) -> DataFrame:
-        pre = prefix.select("ledger", "chunk", F.lit(1).alias("_kind"), "account_id", "bal")
-        allrows = acc_rows.unionByName(pre, allowMissingColumns=True).unionByName(tr_rows, allowMissingColumns=True)
-        if todo is not None:
-            allrows = allrows.join(todo, ["ledger", "chunk"], "left_semi")
-        return (
-            allrows.select(*cols)
-            .repartition("ledger", "chunk")
-            .sortWithinPartitions("ledger", "chunk", "_kind", "seq", "transfer_id")
-            .mapInArrow(partial(_replay_chunks, strict=strict), schema=SPLIT_SCHEMA)
-        )
-
-    empty_prefix = spark.createDataFrame([], "ledger bigint, chunk int, account_id bigint, bal bigint")
-    result = publish(rows(empty_prefix, None), f"{name}_round")
-    prefix = empty_prefix
-    max_rounds = plan.agg(F.max("k")).first()[0]
-    for _ in range(max_rounds + 1):
-        new_prefix = publish(_prefix(result.where(F.col("kind") == "delta"), plan), f"{name}_prefix")
-        diff = (
-            new_prefix.alias("n")
-            .join(prefix.alias("o"), ["ledger", "chunk", "account_id"], "full_outer")
-            .where(~F.coalesce(F.col("n.bal"), F.lit(0)).eqNullSafe(F.coalesce(F.col("o.bal"), F.lit(0))))
-            .select("ledger", "chunk")
-            .distinct()
-        )
-        todo = publish(diff, f"{name}_todo")
-        if todo.isEmpty():
+    return done.where("kind = 'transfer'").drop("chunk", "base", "low", "high").unionByName(ends, allowMissingColumns=True)
+
+
+def _settled(done: DataFrame, parties: DataFrame, moves: DataFrame, run, name: str) -> DataFrame:
+    """Run chunks again until every one starts within its range; balances as the true starts make them."""
+    width = 0
+    while True:
+        runs = _true_start(done.where("kind = 'account'"))
+        width += 1
+        again = runs.where("held < low or held > high").select("ledger", F.shiftright("chunk", width).alias("span")).distinct()
+        again = publish(again, f"{name}_again")
+        if again.isEmpty():
             break
-        kept = result.join(todo, ["ledger", "chunk"], "left_anti")
-        result = publish(kept.unionByName(rows(new_prefix, todo)), f"{name}_round")
-        prefix = new_prefix
-    return result.where(F.col("kind") != "delta").drop("chunk", "delta")
+        span = F.shiftright("chunk", width)
+        first = F.shiftleft(span, width)
+        rerun = parties.withColumn("span", span).join(again, ["ledger", "span"], "left_semi")
+        starts = rerun.select("ledger", first.alias("chunk"), "account_id", "base").distinct()
+        kept = done.withColumn("span", span).join(again, ["ledger", "span"], "left_anti").drop("span")
+        before = done.where("kind = 'account'").select("ledger", "account_id", "chunk", (F.col("closing") - F.col("opening")).alias("change"))
+        points = starts.withColumn("change", F.lit(0).cast(starts.schema["base"].dataType)).withColumn("point", F.lit(True))
+        upto = Window.partitionBy("ledger", "account_id").orderBy("chunk").rangeBetween(Window.unboundedPreceding, -1)
+        start = (F.col("base") + F.coalesce(F.sum("change").over(upto), F.lit(0))).cast(starts.schema["base"].dataType)
+        starts = before.unionByName(points, allowMissingColumns=True).withColumn("start", start).where("point").drop("change", "point")
+        todo = moves.withColumn("span", span).join(again, ["ledger", "span"], "left_semi").drop("span").withColumn("chunk", first)
+        done = kept.unionByName(run(starts, todo))
+    moved = runs.where("held != opening").select("ledger", "chunk", "account_id", (F.col("held") - F.col("opening")).alias("by"))
+    moved = publish(moved, f"{name}_moved")
+    for side in ("src", "dst"):
+        by = moved.select("ledger", "chunk", F.col("account_id").alias(side), "by")
+        at = f"{side}_bal"
+        done = done.join(by, ["ledger", "chunk", side], "left").withColumn(at, (F.col(at) + F.coalesce("by", F.lit(0))).cast(done.schema[at].dataType)).drop("by")
+    return done

@@ -22,7 +22,7 @@ from ledgerframe.operators.ledger import (
     transfer_message,
     transfer_outcomes,
 )
-from ledgerframe.operators.ledger_split import replay_transfers_split
+from ledgerframe.operators.ledger_split import CHUNK, replay_in_order, replay_transfers_split
 from ledgerframe.operators.measures import approx_quantiles
 from ledgerframe.operators.updates import accrue_interest, change_log
 from ledgerframe.session import new_path, publish, read_table
@@ -108,23 +108,17 @@ FROM accounts a, s
 """
 
 
-# Ledgers with more transfers than this are replayed in parallel chunks
-# (session setting ``ledgerframe.replay.chunkSize``).
-LEDGER_CHUNK = 5_000_000
-
-
 def replay(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Replay every distinct transfer per ledger in seq order, once, as a written table.
+    """Replay every distinct transfer per ledger in seq order, once.
 
-    Outcomes and closing balances are read from this one materialized run. A
-    ledger larger than the chunk size is split into chunks replayed in parallel
-    and corrected to the exact sequential result. The run fails if a transfer
-    names an account of another ledger.
+    Outcomes and closing balances are read from the tables that this one run has written. Every
+    ledger is replayed in chunks of ``ledgerframe.replay.chunkSize`` transfers.
+    The run fails if a transfer names an account of another ledger.
     """
     accounts = _accounts(spark, tables_dir)
     transfers = read_table(spark, tables_dir, "transfers")
-    chunk = int(spark.conf.get("ledgerframe.replay.chunkSize", str(LEDGER_CHUNK)))
-    replayed = publish(replay_transfers_split(accounts, transfers, chunk, strict=strict), "transfer_replay")
+    chunk = int(spark.conf.get("ledgerframe.replay.chunkSize", str(CHUNK)))
+    replayed = replay_transfers_split(accounts, transfers, chunk, strict=strict)
     check_ledgers(replayed, accounts)
     return replayed
 

@@ -1,5 +1,7 @@
+import random
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -11,6 +13,7 @@ from ledgerframe.operators.ledger import (
     transfer_message,
     transfer_outcomes,
 )
+from ledgerframe.operators.ledger_split import replay_transfers_split
 
 D = Decimal
 ACC = "account_id bigint, ledger bigint, balance decimal(18,2)"
@@ -130,28 +133,23 @@ def test_replay_equals_sequential_loop(spark, balances, moves):
     r.unpersist()
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(
-    balances=st.lists(money, min_size=1, max_size=5),
-    moves=st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), money, st.integers(0, 1)), min_size=1, max_size=25),
-    chunk=st.integers(1, 6),
-)
-def test_split_replay_equals_sequential_loop(spark, balances, moves, chunk):
-    from ledgerframe.operators.ledger_split import replay_transfers_split
-
-    accounts = [(i, 0, b) for i, b in enumerate(balances)]
-    transfers = []
-    for n, (s, d, a, dup) in enumerate(moves):
-        t = (n, 0, 3 * n + 1, s, d, a)
-        transfers.append(t)
-        if dup:
-            transfers.append(t)
-    acc = spark.createDataFrame(accounts + [(50, 1, D("5.00"))], ACC)
-    tr = spark.createDataFrame(transfers + [(900, 1, 7, 50, 50, D("1.00"))], TR)
-    r = replay_transfers_split(acc, tr, chunk_size=chunk)
-    want_status, want_bal = sequential(accounts + [(50, 1, D("5.00"))], transfers + [(900, 1, 7, 50, 50, D("1.00"))])
-    assert {x.transfer_id: x.status for x in transfer_outcomes(r).collect()} == want_status
-    assert {x.account_id: x.closing_balance for x in closing_balances(r).collect()} == want_bal
-    got = {x.transfer_id: (x.src_balance, x.dst_balance) for x in transfer_outcomes(r).collect()}
+@pytest.mark.parametrize("chunk", [1, 3, 8, 1000])
+def test_split_replay_equals_sequential_loop(spark, chunk):
+    """Sixty small ledgers at once, with balances near the amounts, so that early refusals change later ones."""
+    rng = random.Random(chunk)
+    cents = lambda low, high: None if rng.random() < 0.06 else D(rng.randrange(low, high)) / 100
+    accounts, transfers = [], []
+    for ledger in range(60):
+        ids = [100 * ledger + i for i in range(rng.randint(1, 6))]
+        accounts += [(i, ledger, cents(-200, 3000)) for i in ids]
+        for n in range(rng.randint(0, 40)):
+            t = (1000 * ledger + n, ledger, 10**15 * n + 1, rng.choice([*ids, -1]), rng.choice([*ids, -1]), cents(-300, 2500))
+            transfers += [t] * rng.choice([1, 1, 1, 2])
+    acc, tr = spark.createDataFrame(accounts, ACC), spark.createDataFrame(transfers, TR).repartition(3)
+    got = replay_transfers_split(acc, tr, chunk_size=chunk)
+    want_status, want_bal = sequential(accounts, transfers)
+    outcomes = transfer_outcomes(got).collect()
+    assert len(outcomes) == len(want_status) and {x.transfer_id: x.status for x in outcomes} == want_status
+    assert {x.account_id: x.closing_balance for x in closing_balances(got).collect()} == want_bal
     plain = {x.transfer_id: (x.src_balance, x.dst_balance) for x in transfer_outcomes(replay_transfers(acc, tr)).collect()}
-    assert got == plain
+    assert {x.transfer_id: (x.src_balance, x.dst_balance) for x in outcomes} == plain
