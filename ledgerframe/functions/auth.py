@@ -10,8 +10,9 @@ BAD_ENCODING = "bad_encoding"
 BAD_FORMAT = "bad_format"
 PARSED = "parsed"
 
-# Standard Base64 alphabet with '=' padding only at the end.
-_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
+# Standard Base64: groups of four characters; the last may have two or three, filled up with '=' or not at all.
+_LETTER = "[A-Za-z0-9+/]"
+_BASE64 = rf"^(?:{_LETTER}{{4}})*+(?:{_LETTER}{{2}}(?:==)?|{_LETTER}{{3}}=?)?\z"
 
 
 def basic_auth(header: Column | str) -> Column:
@@ -24,11 +25,8 @@ def basic_auth(header: Column | str) -> Column:
     h = F.col(header) if isinstance(header, str) else header
     rest = F.substring(h, 7, 1 << 30)
     is_basic = F.coalesce(h.startswith("Basic "), F.lit(False))
-    encoded_ok = rest.rlike(_BASE64) & (F.length(rest) % 4 != 1)
-    # Padding says nothing that the length does not; a single character left over holds no whole byte.
-    bare = F.regexp_replace(rest, r"=+\z", "")
-    whole = F.substring(bare, F.lit(1), F.length(bare) - F.when(F.length(bare) % 4 == 1, 1).otherwise(0))
-    text = F.make_valid_utf8(F.when(encoded_ok, F.unbase64(whole)).cast("string"))
+    encoded_ok = rest.rlike(_BASE64)
+    text = F.make_valid_utf8(F.when(encoded_ok, F.unbase64(F.regexp_replace(rest, r"=+\z", ""))).cast("string"))
     has_colon = F.instr(text, ":") > 0
     status = (
         F.when(~is_basic, F.lit(MISSING_OR_INVALID))

@@ -76,6 +76,11 @@ def test_access_rules(spark):
 
 
 def test_headers_at_the_edge_of_base64(spark):
-    made = ["Basic YQ=", "Basic YTpiYw=", "Basic YTo\n", "Basic YTpi"]  # made-up credentials
-    got = [tuple(r["a"]) for r in spark.createDataFrame([(h,) for h in made], "h string").select(basic_auth("h").alias("a")).collect()]
-    assert got == [("bad_format", None), ("parsed", "a"), ("bad_encoding", None), ("parsed", "a")]
+    made = {  # made-up credentials
+        "YQ": "bad_format", "YQ==": "bad_format", "YQ=": "bad_encoding", "YTpiYw": "parsed", "YTpiYw==": "parsed", "YTpiYw=": "bad_encoding",
+        "YTpi": "parsed", "YTpi=": "bad_encoding", "YTpi==": "bad_encoding", "YTo\n": "bad_encoding", "YTo": "parsed", "YTo=": "parsed",
+        "====": "bad_encoding", "": "bad_format", "Y": "bad_encoding", "YTpi" * 50_000: "parsed",
+    }
+    rows = spark.createDataFrame([(f"Basic {h}",) for h in made], "h string")
+    got = [tuple(r["a"]) for r in rows.select(basic_auth("h").alias("a")).collect()]
+    assert got == [(status, "a" if status == "parsed" else None) for status in made.values()]

@@ -189,9 +189,10 @@ def parse_header(h):
     if h is None or not h.startswith("Basic "):
         return "missing_or_invalid", None
     rest = h[6:]
-    if not re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", rest) or len(rest) % 4 == 1:
+    bare = rest.rstrip("=")
+    if not re.fullmatch(r"[A-Za-z0-9+/]*", bare) or len(bare) % 4 == 1 or len(rest) - len(bare) not in (0, -len(bare) % 4):
         return "bad_encoding", None
-    text = base64.b64decode(rest + "=" * (-len(rest) % 4)).decode("utf-8", "replace")
+    text = base64.b64decode(bare + "=" * (-len(bare) % 4)).decode("utf-8", "replace")
     if ":" not in text:
         return "bad_format", None
     return "parsed", text.split(":", 1)[0]
