@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from ledgerframe.plans import access, accounts, activity, employees, holders, landed, loans, squads, streams
+from ledgerframe.plans import access, accounts, activity, books, customers, employees, holders, landed, loans, log, squads, streams
 
-MODULES = [holders, accounts, access, activity, landed, employees, loans, squads, streams]
+MODULES = [holders, accounts, books, access, activity, customers, landed, employees, loans, squads, streams, log]
 
 
 def jobs() -> dict:

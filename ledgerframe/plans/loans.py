@@ -15,10 +15,15 @@ REMINDER_DAYS = 30
 RENT_LIMIT = 60000
 
 
-def loan_due_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reminder lines for loans due by 30 days after 2026-04-01, overdue ones included; written as text."""
+def reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reminder lines for loans due by 30 days after 2026-04-01, overdue ones included."""
     loans = read_table(spark, tables_dir, "loans").select("loan_id", "customer_name", "due_date")
-    out = publish(due_reminders(loans, REMINDER_AS_OF, REMINDER_DAYS), "loan_reminders")
+    return due_reminders(loans, REMINDER_AS_OF, REMINDER_DAYS)
+
+
+def loan_due_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reminder lines, also written as text."""
+    out = publish(reminders(spark, tables_dir), "loan_reminders")
     write_text_report(out, new_path(spark, "loan_reminder_lines"), "message")
     return out
 

@@ -30,7 +30,7 @@ def test_score_rounds_exact_binary_value(spark):
 
 def test_squad_lists(spark):
     rows = [
-        (1, ["Sachin", "Dhoni", "Virat"], ["Rohit", "Yuvraj", "Raina"]),
+        (1, ["p1", "p2", "p3"], ["p4", "p5", "p6"]),
         (2, None, ["a", None, "a"]),
         (3, [], None),
         (4, ["x"], ["y", "z", "w", "v", "u", "t"]),
@@ -38,10 +38,10 @@ def test_squad_lists(spark):
     df = spark.createDataFrame(rows, "squad_id bigint, t20 array<string>, ranji array<string>")
     joined = concat_ordered(df, "t20", "ranji", "players")
     got = {r.squad_id: r.players for r in joined.collect()}
-    assert got[1] == ["Sachin", "Dhoni", "Virat", "Rohit", "Yuvraj", "Raina"]
+    assert got[1] == ["p1", "p2", "p3", "p4", "p5", "p6"]
     assert got[2] == ["a", None, "a"] and got[3] == []
     picks = {r.squad_id: (r.p1, r.p3, r.p5, r.p2, r.p4, r.p6) for r in pick_positions(joined, "players", [1, 3, 5, 2, 4, 6]).collect()}
-    assert picks[1] == ("Sachin", "Virat", "Yuvraj", "Dhoni", "Rohit", "Raina")
+    assert picks[1] == ("p1", "p3", "p5", "p2", "p4", "p6")
     assert picks[2] == ("a", "a", None, None, None, None)
     assert picks[4] == ("x", "z", "v", "y", "w", "u")
     idx = sorted((r.squad_id, r.idx, r.name) for r in explode_indexed(joined.select("squad_id", "players"), "players").collect())
@@ -58,12 +58,12 @@ def test_lookups(spark):
     out = {r.request_id: (r.account_id, r.found) for r in lookup_by_key(req, table, "number", "number", ["account_id", "balance"], "account_id").collect()}
     assert out == {1: (3, True), 2: (None, False), 3: (None, False)}
     dim = spark.createDataFrame(
-        [(1, 0, "IN", "India"), (1, 1, "US", "United States"), (2, 0, "in", "Other India"), (1, 2, " JP", "Japan")],
+        [(1, 0, "OV", "Orvia"), (1, 1, "QT", "Quatra"), (2, 0, "ov", "Later Orvia"), (1, 2, " ZE", "Zeland")],
         "file_id bigint, pos int, code string, name string",
     )
-    creq = spark.createDataFrame([(1, "in"), (2, "IN"), (3, "xx"), (4, " IN"), (5, "jp")], "request_id bigint, requested string")
+    creq = spark.createDataFrame([(1, "ov"), (2, "OV"), (3, "xx"), (4, " OV"), (5, "ze")], "request_id bigint, requested string")
     got = {r.request_id: (r.name, r.found) for r in lookup_ignore_case(creq, dim, "requested", "code", ["code", "name"], ["file_id", "pos"]).collect()}
-    assert got == {1: ("India", True), 2: ("India", True), 3: (None, False), 4: (None, False), 5: (None, False)}
+    assert got == {1: ("Orvia", True), 2: ("Orvia", True), 3: (None, False), 4: (None, False), 5: (None, False)}
 
 
 def test_quantiles_rank_error(spark):

@@ -91,33 +91,28 @@ def test_bonus_case_sensitive_and_null_percent(spark):
 
 def test_reminders_include_overdue_and_bound(spark):
     rows = [
-        (1, "Anjali Sharma", dt.datetime(2024, 1, 6)),
-        (2, "Ravi Kumar", dt.datetime(2024, 1, 16)),
-        (3, "Sneha Reddy", dt.datetime(2024, 2, 10)),
-        (4, "Vishal Jain", dt.datetime(2024, 1, 26)),
-        (5, None, dt.datetime(2023, 6, 1)),
-        (6, "Edge", dt.datetime(2024, 1, 31, 0, 0, 0)),
-        (7, "Late", dt.datetime(2024, 1, 31, 0, 0, 1)),
+        (1, "Iva Moor", dt.datetime(2031, 3, 9)),
+        (2, "On the day", dt.datetime(2031, 3, 1)),
+        (3, "Far off", dt.datetime(2031, 8, 1)),
+        (4, "Soon", dt.datetime(2031, 3, 30, 23, 59)),
+        (5, None, dt.datetime(2030, 6, 1)),
+        (6, "Edge", dt.datetime(2031, 3, 31, 0, 0, 0)),
+        (7, "Late", dt.datetime(2031, 3, 31, 0, 0, 1)),
         (8, "Null", None),
     ]
     df = spark.createDataFrame(rows, "loan_id bigint, customer_name string, due_date timestamp_ntz")
-    out = {r.loan_id: r.message for r in due_reminders(df, dt.datetime(2024, 1, 1), 30).collect()}
+    out = {r.loan_id: r.message for r in due_reminders(df, dt.datetime(2031, 3, 1), 30).collect()}
     assert set(out) == {1, 2, 4, 5, 6}
-    assert out[1] == "Reminder: Loan ID 1 for Anjali Sharma is due on 06-JAN-2024"
-    assert out[5] == "Reminder: Loan ID 5 for  is due on 01-JUN-2023"
+    assert out[1] == "Reminder: Loan ID 1 for Iva Moor is due on 09-MAR-2031"
+    assert out[5] == "Reminder: Loan ID 5 for  is due on 01-JUN-2030"
 
 
 def test_filters_and_labels(spark):
-    players = spark.createDataFrame(
-        [("Jack", 50), ("Michael", 70), ("John", 40), ("Ann", 61), ("Elisabeth", 61), ("Sachin", 95),
-         ("Dhoni", 100), ("Virat", 84), ("Jadeja", 64), ("Raina", 75), ("Rohit", 80), ("Nobody", None)],
-        "name string, score int",
-    )
-    kept = {r.name for r in filter_rows(players, "score", "<=", 70).collect()}
-    assert kept == {"Jack", "Michael", "John", "Ann", "Elisabeth", "Jadeja"}
-    offices = spark.createDataFrame([("DBS", 50000), ("Edge", 60000), ("Big", 60001), ("Null", None)], "name string, rent bigint")
+    players = spark.createDataFrame([("low", -5), ("just", 70), ("over", 71), ("none", None)], "name string, score int")
+    assert {r.name for r in filter_rows(players, "score", "<=", 70).collect()} == {"low", "just"}
+    offices = spark.createDataFrame([("Small", 59999), ("Edge", 60000), ("Big", 60001), ("Null", None)], "name string, rent bigint")
     labels = {r.name: r.label for r in label_threshold(offices, "rent", 60000).collect()}
-    assert labels == {"DBS": "textRed", "Edge": "textRed", "Big": "textGreen", "Null": "textGreen"}
+    assert labels == {"Small": "textRed", "Edge": "textRed", "Big": "textGreen", "Null": "textGreen"}
     cohorts = spark.createDataFrame([("a", "Ongoing"), ("b", "ongoing"), ("c", "Ongoing "), ("d", None), ("e", "Scheduled")],
                                     "code string, status string")
     st = {r.code: r.label for r in label_status(cohorts, "status", {"Ongoing": "green"}, "blue").collect()}
