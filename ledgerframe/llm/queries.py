@@ -25,8 +25,8 @@ def line_window_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without lines that stand earlier in the corpus."""
-    return passages.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    """Documents without lines and longer sentences that stand earlier in the corpus."""
+    return passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
 
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

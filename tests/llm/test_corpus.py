@@ -91,22 +91,44 @@ def test_repeated_strings(docs, nothing, rows):
 
 
 def test_lines_and_windows(spark, docs, nothing, rows):
-    cut = {r["doc_id"]: r for r in passages.drop_repeated_lines(docs).collect()}
-    assert cut[3]["n_removed"] == 0 and cut[4]["n_removed"] == 1
+    cut = {r["doc_id"]: r for r in passages.drop_repeated_passages(docs).collect()}
+    assert cut[3]["n_removed"] == 0 and cut[4]["n_removed"] == len(rows[4][1].split("\n")[0]) + 1 and cut[4]["n_spans"] == 1
     span = cut[4]["removed"][0]
     assert rows[4][1][: span["start"]] + rows[4][1][span["end"] :] == cut[4]["text"]
     made = spark.createDataFrame([(1, "a\nb\nc\nd"), (2, "x\nB\n\nc \nd\ny"), (3, "b\nc\nq"), (4, "q"), (5, "q")], "doc_id long, text string")
     left = {r["doc_id"]: r["text"] for r in line_windows.drop_repeated_windows(made).collect()}
     assert left == {1: "a\nb\nc\nd", 2: "x\ny", 3: "b\nc\nq", 4: "q", 5: ""}
     assert line_windows.drop_repeated_windows(docs).count() == len(rows)
-    assert line_windows.drop_repeated_windows(nothing).count() == passages.drop_repeated_lines(nothing).count() == 0
+    assert line_windows.drop_repeated_windows(nothing).count() == passages.drop_repeated_passages(nothing).count() == 0
 
 
 def test_short_repeated_lines(spark):
     made = spark.createDataFrame([(1, "All rights reserved.\n\n長い段落には空白がない\nend"), (2, "new\n\nall  rights reserved.\n \n長い段落には空白がない\nEnd")], "doc_id long, text string")
-    assert {r["doc_id"]: r["text"] for r in passages.drop_repeated_lines(made).collect()} == {1: made.first()["text"], 2: "new\n\n "}
-    longer = passages.drop_repeated_lines(made, min_words=3).where("doc_id = 2").first()
-    assert longer["text"] == "new\n\n \n長い段落には空白がない\nEnd"
+    assert {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(made).collect()} == {1: made.first()["text"], 2: "new\n\n \n"}
+
+
+def test_repeated_passages_equal_a_plain_loop(spark):
+    rng = random.Random(8)
+    sentences = [f"{prose(rng, rng.choice([1, 3, 8, 12]))}{rng.choice('.!?')}" for _ in range(40)]
+    texts = ["".join(rng.choice(sentences).upper() + rng.choice([" ", "  ", "\n", "\n\n", "\u2028 "]) for _ in range(rng.randrange(12))) for _ in range(80)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        gone, at = set(), 0
+        for line in text.split("\n"):
+            pieces = [m.span() for m in re.finditer(r"(?:[^.!?]|[.!?](?!\s))*(?:[.!?]\s+|[.!?]?$)", line) if m.group()]
+            units = [(0, len(line) + 1)] + [p for p in pieces if len(pieces) > 1 and len(line[slice(*p)].split()) >= 8]
+            for start, end in sorted(units, key=lambda u: u[0]):
+                name = " ".join(line[start:end].lower().split())
+                if name in seen:
+                    gone |= set(range(at + start, at + end))
+                elif name:
+                    seen.add(name)
+            at += len(line) + 1
+        want[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+    made = spark.createDataFrame([(2**60 + i, t) for i, t in enumerate(texts)] + [(None, None)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in passages.drop_repeated_passages(made).collect()}
+    assert {i: got[2**60 + i]["text"] for i in want} == want and got[None]["text"] == ""
+    assert all(r["n_chars"] - r["n_removed"] == len(r["text"]) for r in got.values())
 
 
 def test_near_copies(spark, docs, nothing, rows):
