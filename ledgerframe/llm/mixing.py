@@ -43,8 +43,9 @@ class Mix:
 
 
 def count_words(text: Column) -> Column:
-    """Number of runs without ASCII white space; 0 for a null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Number of runs without ASCII white space; 0 for a null. No array of the words is built."""
+    marks = F.regexp_replace(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", "x"), r"[\x20\x09-\x0D]+", "")
+    return F.coalesce(F.char_length(marks), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> DataFrame:

@@ -53,6 +53,17 @@ BESIDE = frozenset(
 )
 
 
+# Class names with such a first or last word say how the page is set up, not what their element holds.
+HAVING = frozenset("has have with without no not is show hide".split())
+STATES = frozenset("open opened closed on off enabled disabled allowed active".split())
+
+
+def path_words(names: str) -> set[str]:
+    """Words of an element's classes, ids and roles that tell what it holds."""
+    split = [re.findall(r"[a-z]+", name) for name in names.lower().split()]
+    return {w for words in split if words and words[0] not in HAVING and (len(words) == 1 or words[-1] not in STATES) for w in words}
+
+
 @dataclass
 class Block:
     path: frozenset[str]
@@ -105,7 +116,9 @@ class _Reader(HTMLParser):
         if tag not in VOID:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop"))
             around = self.open[-1]
-            self.open.append(_Open(tag, around.tags | {tag}, around.path | {tag, *re.findall(r"[a-z]+", names.lower())}))
+            # The classes of the whole page say nothing of its parts.
+            words = set() if tag in ("html", "body") else path_words(names)
+            self.open.append(_Open(tag, around.tags | {tag}, around.path | {tag} | words))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -253,8 +266,8 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = labeller.main_text(list(batch["page_html"]))
-            yield batch.drop(columns="page_html").assign(text=texts, n_chars=[len(t) for t in texts])
+            texts = labeller.main_text(list(batch[html_col]))
+            yield batch.drop(columns=html_col).assign(text=texts, n_chars=[len(t) for t in texts])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["text string", "n_chars long"])
-    return pages.select(*[f.name for f in kept], html.alias("page_html")).mapInPandas(extract, schema)
+    return pages.select(*[f.name for f in kept], html.alias(html_col)).mapInPandas(extract, schema)

@@ -206,3 +206,12 @@ def test_toxicity_of_held_out_texts(spark):
     assert right >= 90
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "!?")], "doc_id long, text string")
     assert [r["score"] for r in toxicity.score_texts(odd, table.where("false").select("doc_id", "toxic")).collect()] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("body, article", [("has-sidebar no-comments", ""), ("", "post comment-open"), ("sidebar", "post has-related")])
+def test_page_text_within_classes_that_name_a_state(spark, body, article):
+    page = f'<html><body class="{body}"><nav><a href=/>Home</a></nav><article class="{article}"><h1>Headline</h1><p>Text {{}} here</article><div class="site-footer">Foot</div></body></html>'
+    made = spark.createDataFrame([(i, page.format(i), "x", "y") for i in range(30)], "page_id long, html string, page_html string, n_chars string")
+    got = pages.extract_text(made).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Headline Text {i} here" for i in range(30)} and {r["page_html"] for r in got} == {"x"}
+    assert pages.extract_text(made.where("page_id < 0")).isEmpty()
