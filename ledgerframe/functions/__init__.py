@@ -10,7 +10,6 @@ from ledgerframe.functions.text import (
     plain_decimal_text,
     to_fixed,
     utc_day,
-    utc_hour,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "plain_decimal_text",
     "to_fixed",
     "utc_day",
-    "utc_hour",
 ]

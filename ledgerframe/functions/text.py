@@ -84,11 +84,6 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int"))
 
 
-def utc_hour(ts: Column | str) -> Column:
-    """Start of the UTC hour holding an instant."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
-
-
 def distinct_estimate(c: Column | str, lg_config_k: int = 14) -> Column:
     """Aggregate: estimated number of distinct values, as a double.
 

@@ -31,16 +31,13 @@ def merge_latest(
     key: str,
     values: list[str],
     seq_col: str = "last_seq",
-    keep_tombstones: bool = False,
 ) -> DataFrame:
     """Merge the latest change per key into a snapshot that records the applied seq.
 
     ``snapshot`` has (key, values..., seq_col[, _deleted]); a NULL seq_col means
     the row was never changed. A change applies only when its seq is higher than
     the applied one, so merging the same or older changes again changes nothing.
-    Deleted keys are dropped unless ``keep_tombstones`` is set, in which case they
-    stay as rows with ``_deleted`` true so that a late, older upsert cannot bring
-    them back.
+    Deleted keys are dropped.
     """
     snap = snapshot
     if "_deleted" not in snap.columns:
@@ -57,8 +54,6 @@ def merge_latest(
     out = j.select(key, row.alias("_r")).select(
         key, *[F.col(f"_r.{v}").alias(v) for v in values], F.col("_r._seq").alias(seq_col), F.col("_r._deleted").alias("_deleted")
     )
-    if keep_tombstones:
-        return out
     return out.where(~F.col("_deleted")).drop("_deleted")
 
 

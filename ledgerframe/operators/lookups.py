@@ -87,10 +87,3 @@ def lookup_ignore_case(
     return joined.select(
         *requests.columns, *[F.col(f"_a.{f}").alias(f) for f in fields], F.col("_a").isNotNull().alias("found")
     )
-
-
-def first_by(df: DataFrame, key: str | Column, order: list[str], fields: list[str]) -> DataFrame:
-    """One row per key: the fields of the row that comes first in ``order``."""
-    k = F.col(key) if isinstance(key, str) else key
-    ranked = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(f) for f in fields])
-    return df.groupBy(k.alias("_k")).agg(F.min(ranked).alias("_a"))

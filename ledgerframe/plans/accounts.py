@@ -22,7 +22,7 @@ from ledgerframe.operators.ledger import (
     transfer_message,
     transfer_outcomes,
 )
-from ledgerframe.operators.ledger_split import CHUNK, replay_in_order, replay_transfers_split
+from ledgerframe.operators.ledger_split import CHUNK, replay_transfers_split
 from ledgerframe.operators.measures import approx_quantiles
 from ledgerframe.operators.updates import accrue_interest, change_log
 from ledgerframe.session import new_path, publish, read_table
