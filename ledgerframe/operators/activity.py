@@ -18,6 +18,7 @@ INCREMENT = "increment"
 DECREMENT = "decrement"
 LOGIN = "login"
 LOGOUT = "logout"
+CONVERT = "convert"
 WELCOME = "Welcome back"
 SIGN_UP = "Please sign up."
 
@@ -120,5 +121,72 @@ def login_sessions(events: DataFrame, key: str = "user_key") -> DataFrame:
     )
 
 
+def activity_steps(events: DataFrame, key: str = "user_key") -> DataFrame:
+    """Events that matter to sessions: key, _day, event_id, ts, seq, and what each does (_val, _delta, _converts)."""
+    action = F.col("action")
+    return events.where(action.isin(LOGIN, LOGOUT, INCREMENT, DECREMENT, CONVERT)).select(
+        key, F.floor(F.unix_micros(F.col("ts")) / _DAY_US).alias("_day"), "event_id", "ts", "seq",
+        login_value(action).alias("_val"), counter_delta(action).alias("_delta"), (action == CONVERT).cast("int").alias("_converts"),
+    )
+
+
+def day_runs(steps: DataFrame, key: str = "user_key") -> DataFrame:
+    """A user's day cut where the login state changes: one row per run of steps in the same state.
+
+    Run 0 comes before the day's first login or logout, its ``login`` is NULL. Copies of an event count once.
+    """
+    ordered = Window.partitionBy(key, "_day").orderBy("ts", "seq")
+    steps = steps.repartition(key, "_day").dropDuplicates([key, "_day", "event_id"])
+    before = F.last("_val", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    steps = steps.withColumn("_turns", F.col("_val").isNotNull() & ~F.col("_val").eqNullSafe(before))
+    steps = steps.withColumn("run", F.sum(F.col("_turns").cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    first = F.min(F.when(F.col("_turns"), F.struct("ts", "seq", "event_id", "_val")))
+    runs = steps.groupBy(key, "_day", "run").agg(first.alias("_first"), F.sum("_delta").alias("delta"), F.sum("_converts").alias("converts"))
+    return runs.select(
+        key, "_day", "run", F.col("_first._val").alias("login"), F.col("_first.event_id").alias("event_id"),
+        F.col("_first.ts").alias("ts"), "delta", "converts",
+    )
+
+
+def day_summaries(runs: DataFrame, key: str = "user_key") -> DataFrame:
+    """What a day means to a session that is open when it begins: when it ends (NULL: not on this day) and
+    what the user did in it; and the login state after the day (NULL: as before)."""
+    goes_on = (F.col("run") == 0) | ((F.col("run") == 1) & F.col("login"))
+    return runs.groupBy(key, "_day").agg(
+        F.min(F.when(~F.col("login"), F.col("ts"))).alias("ends"),
+        F.sum(F.when(goes_on, F.col("delta")).otherwise(0)).alias("delta"),
+        F.sum(F.when(goes_on, F.col("converts")).otherwise(0)).alias("converts"),
+        F.max_by("login", F.when(F.col("login").isNotNull(), F.col("run"))).alias("leaves"),
+    )
+
+
+def link_days(days: DataFrame, key: str = "user_key") -> DataFrame:
+    """For each day of a user: whether a session is open when it begins, and for a session open at its end,
+    when that ends and what happens in it on later days. Takes :func:`day_summaries`, a row per user and day."""
+    ordered = Window.partitionBy(key).orderBy("_day")
+    upto, later = ordered.rowsBetween(Window.unboundedPreceding, 0), ordered.rowsBetween(1, Window.unboundedFollowing)
+    days = days.withColumns({"_delta": F.sum("delta").over(upto), "_converts": F.sum("converts").over(upto)})
+    end = F.first(F.when(F.col("ends").isNotNull(), F.struct("ends", "_delta", "_converts")), ignorenulls=True).over(later)
+    days = days.withColumns({"_end": end, "_last": F.last(F.struct("_delta", "_converts")).over(later)})
+    carried = F.last("leaves", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    rest = lambda c: F.coalesce(F.col(f"_end.{c}"), F.col(f"_last.{c}"), F.col(c)) - F.col(c)
+    return days.select(
+        key, "_day", F.coalesce(carried, F.lit(False)).alias("open_before"), F.col("_end.ends").alias("end_after"),
+        rest("_delta").alias("delta_after"), rest("_converts").alias("converts_after"),
+    )
+
+
+def sessions_of_days(runs: DataFrame, links: DataFrame, key: str = "user_key") -> DataFrame:
+    """Sessions that begin on the given days, with the day (``_day``) of their login."""
+    following = F.lead("ts").over(Window.partitionBy(key, "_day").orderBy("run"))
+    opened = runs.withColumn("_end", following).join(links, [key, "_day"])
+    opened = opened.where(F.col("login") & ((F.col("run") > 1) | ~F.col("open_before")))
+    whole = lambda c: (F.col(c) + F.when(F.col("_end").isNull(), F.col(f"{c}_after")).otherwise(0)).cast("bigint")
+    return opened.select(
+        key, F.col("event_id").alias("login_event_id"), F.col("ts").alias("login_ts"),
+        F.coalesce("_end", "end_after").alias("logout_ts"), whole("delta").alias("counter_change"), whole("converts").alias("n_conversions"), "_day",
+    )
+
+
 def login_label(logged_in: Column) -> Column:
     return F.when(logged_in, F.lit(WELCOME)).otherwise(F.lit(SIGN_UP))

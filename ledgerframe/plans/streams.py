@@ -46,6 +46,29 @@ FROM u LEFT JOIN l ON u.user_key = l.user_key
 """
 
 
+def session_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every login session with the counter changes and conversions in it, over the app event stream."""
+    out = new_path(spark, "session_activity")
+    jobs.run_session_activity(spark, StreamSource.for_table(tables_dir, "ui_events"), out)
+    return jobs.read_session_activity(spark, out)
+
+
+SESSION_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_key, ts, seq, action FROM ui_events),
+s AS (SELECT *, COALESCE(last(CASE WHEN action = 'login' THEN true WHEN action = 'logout' THEN false END IGNORE NULLS)
+                 OVER (PARTITION BY user_key ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS was_in FROM e),
+n AS (SELECT *, count(*) FILTER (WHERE action = 'login' AND NOT was_in)
+                 OVER (PARTITION BY user_key ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS session FROM s)
+SELECT user_key,
+       max(event_id) FILTER (WHERE action = 'login' AND NOT was_in) AS login_event_id,
+       max(ts) FILTER (WHERE action = 'login' AND NOT was_in) AS login_ts,
+       max(ts) FILTER (WHERE action = 'logout' AND was_in) AS logout_ts,
+       count(*) FILTER (WHERE action = 'increment' AND was_in) - count(*) FILTER (WHERE action = 'decrement' AND was_in) AS counter_change,
+       count(*) FILTER (WHERE action = 'convert' AND was_in) AS n_conversions
+FROM n WHERE session > 0 GROUP BY user_key, session
+"""
+
+
 def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct app events per UTC hour and action, late events included."""
     out = new_path(spark, "hourly_actions")

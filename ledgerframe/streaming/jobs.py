@@ -13,18 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.access import audit_access
-from ledgerframe.operators.activity import counter_delta, login_label, login_value
+from ledgerframe.operators.activity import (
+    activity_steps,
+    counter_delta,
+    day_runs,
+    day_summaries,
+    link_days,
+    login_label,
+    login_value,
+    sessions_of_days,
+)
 from ledgerframe.operators.changes import merge_latest
 from ledgerframe.operators.ledger import check_ledgers, closing_balances, replay_transfers
+from ledgerframe.session import publish
+from ledgerframe.sources.keyed import read_keyed
 from ledgerframe.sources.landed import parse_post_files, post_records
 from ledgerframe.streaming.runner import (
     StreamSource,
+    drop_seen,
     latest_per_key,
     read_parts,
     read_stream,
     run_available,
+    state_before,
+    state_now,
     static_schema,
     write_batch_part,
+    write_state,
 )
 
 HOLDER_VALUES = ["name", "age", "interest_rate", "balance", "is_vip"]
@@ -36,28 +51,43 @@ def _stream(spark: SparkSession, source: StreamSource) -> DataFrame:
 
 # Per-user counter ---------------------------------------------------------------
 
+COUNTER_STATE = "user_key bigint, counter bigint"
+
+
+def _add_to_totals(deltas: DataFrame, folder: str, schema: str, keys: list[str], total: str, bid: int) -> None:
+    """Add a micro-batch's sums to the running totals of a state table."""
+    before = state_before(deltas.sparkSession, folder, schema, keys, bid)
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}"))
+    summed = F.col(f"new.{total}") + F.coalesce(F.col(f"old.{total}"), F.lit(0))
+    changed = deltas.alias("new").join(before.alias("old"), same, "left").select(*[f"new.{k}" for k in keys], summed.alias(total))
+    write_state(changed, folder, schema, keys, bid)
+
+
 def run_counter_state(spark: SparkSession, source: StreamSource, out: str) -> None:
     """Per-user counter: +1 per increment, -1 per decrement, redeliveries once.
 
-    Event ids seen are kept in the state store to drop redeliveries; the counter
-    is a streaming sum, so arrival order does not matter. Each micro-batch
-    writes the counters it changed.
+    Each micro-batch leaves out the events seen before (:func:`drop_seen`), adds the rest to the counters
+    of its users, and writes these counters only. Arrival order does not matter.
     """
-    ev = _stream(spark, source).dropDuplicates(["event_id"])
-    agg = ev.groupBy("user_key").agg(F.sum(counter_delta(F.col("action"))).cast("bigint").alias("counter"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_batch_part(df, f"{out}/state", bid)
-    )
-    run_available(writer, f"{out}/_checkpoint")
+    def count(batch: DataFrame, bid: int) -> None:
+        fresh = drop_seen(batch.select("event_id", "user_key", "action"), f"{out}/seen", bid)
+        deltas = fresh.groupBy("user_key").agg(F.sum(counter_delta(F.col("action"))).cast("bigint").alias("counter"))
+        _add_to_totals(deltas, f"{out}/state", COUNTER_STATE, ["user_key"], "counter", bid)
+
+    run_available(_stream(spark, source).writeStream.foreachBatch(count), f"{out}/_checkpoint")
 
 
 def read_counter_state(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_parts(spark, f"{out}/state", "user_key bigint, counter bigint")
-    return latest_per_key(parts, ["user_key"], ["counter"])
+    return state_now(spark, f"{out}/state", COUNTER_STATE, ["user_key"])
 
 
 # Login state ----------------------------------------------------------------------
 
+LOGIN_STATE = "user_key bigint, ts timestamp, seq bigint, v boolean"
+
+
 def run_login_state(spark: SparkSession, source: StreamSource, out: str) -> None:
     """Latest login or logout per user by (ts, seq); late events count by their ts.
 
@@ -70,39 +100,96 @@ def run_login_state(spark: SparkSession, source: StreamSource, out: str) -> None
         "user_key", F.col("_last.ts").alias("ts"), F.col("_last.seq").alias("seq"), F.col("_last.v").alias("v")
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_batch_part(df, f"{out}/state", bid)
+        lambda df, bid: write_state(df, f"{out}/state", LOGIN_STATE, ["user_key"], bid)
     )
     run_available(writer, f"{out}/_checkpoint")
 
 
 def read_login_state(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_parts(spark, f"{out}/state", "user_key bigint, ts timestamp, seq bigint, v boolean")
-    cur = latest_per_key(parts, ["user_key"], ["v"])
+    cur = state_now(spark, f"{out}/state", LOGIN_STATE, ["user_key"])
     logged_in = F.coalesce(F.col("v"), F.lit(False))
     return cur.select("user_key", logged_in.alias("logged_in"), login_label(logged_in).alias("label"))
 
 
+# Login sessions --------------------------------------------------------------------
+
+_DAYS = "user_key bigint, _day bigint, ends timestamp, delta bigint, converts bigint, leaves boolean"
+
+
+def run_session_activity(spark: SparkSession, source: StreamSource, out: str) -> None:
+    """Keep login sessions, and what users did in them, current while events arrive in any order.
+
+    A micro-batch adds its events to a log and summarises anew the days of users that it touches. Linking a
+    user's days, before and after, tells which other days have sessions that now end elsewhere or begin
+    otherwise. The sessions that begin on all these days are worked out again and replace the former ones in
+    the sessions table; it is partitioned by day, and other partitions stay as they are. Copies of an event
+    fall on the same day of the same user, so the log of that day is enough to tell them. A replayed batch
+    does the same again.
+    """
+    cell = ["user_key", "_day"]
+
+    def revise(batch: DataFrame, bid: int) -> None:
+        # In order of days, so that a late event reads few of the log's row groups.
+        write_batch_part(activity_steps(batch).repartitionByRange("_day", "user_key").sortWithinPartitions("_day"), f"{out}/events", bid)
+        log = spark.read.parquet(f"{out}/events").where(F.col("_batch") <= bid).drop("_batch")
+        new = spark.read.parquet(f"{out}/events/_batch={bid}").select(*cell).distinct()
+
+        def runs_of(cells: DataFrame) -> DataFrame:
+            first, last = cells.agg(F.min("_day"), F.max("_day")).first()
+            return day_runs(log.where(F.col("_day").between(first, last)).join(cells, cell, "left_semi"))
+
+        runs = publish(runs_of(new), "session_runs")
+        write_state(day_summaries(runs), f"{out}/days", _DAYS, cell, bid)
+        users = new.select("user_key").distinct()
+        before, after = (
+            link_days(state_before(spark, f"{out}/days", _DAYS, cell, b).join(users, "user_key", "left_semi")) for b in (bid, bid + 1)
+        )
+        revised = after.subtract(before).select(*cell).union(new).distinct()
+        links = publish(after.join(revised, cell, "left_semi"), "session_links")
+        runs = runs.unionByName(runs_of(links.select(*cell).join(new, cell, "left_anti")))
+
+        # A user's day without a session keeps a row without a login, so that its partition is replaced too.
+        sessions = links.select(*cell).join(sessions_of_days(runs, links), cell, "left")
+        stored = read_keyed(spark, f"{out}/sessions")
+        if stored is not None:
+            days = [r[0] for r in links.select("_day").distinct().collect()]
+            others = stored.withColumn("_day", F.col("_day").cast("bigint")).where(F.col("_day").isin(days))
+            sessions = sessions.unionByName(others.join(links, cell, "left_anti"))
+        sessions = publish(sessions, "session_parts").hint("rebalance", "_day")
+        sessions.write.partitionBy("_day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out}/sessions")
+
+    run_available(_stream(spark, source).writeStream.foreachBatch(revise), f"{out}/_checkpoint")
+
+
+def read_session_activity(spark: SparkSession, out: str) -> DataFrame:
+    columns = "user_key bigint, login_event_id bigint, login_ts timestamp, logout_ts timestamp, counter_change bigint, n_conversions bigint"
+    table = read_keyed(spark, f"{out}/sessions")
+    if table is None:
+        return spark.createDataFrame([], columns)
+    return table.where(F.col("login_event_id").isNotNull()).drop("_day")
+
+
 # Hourly action counts -------------------------------------------------------------
 
+HOURLY_COUNTS = "hour_start timestamp, action string, n bigint"
+
+
 def run_hourly_counts(spark: SparkSession, source: StreamSource, out: str) -> None:
     """Distinct events per one-hour event-time window and action.
 
-    No watermark: an event days late still updates its window, at the cost of
-    keeping every window's count (hours x actions) and the seen event ids.
+    No watermark: an event days late still updates its window. That takes a count for each window and
+    action, and one bit for each event id (:func:`drop_seen`).
     """
-    ev = _stream(spark, source).dropDuplicates(["event_id"])
-    agg = ev.groupBy(F.window("ts", "1 hour").start.alias("hour_start"), "action").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_batch_part(df, f"{out}/state", bid)
-    )
-    run_available(writer, f"{out}/_checkpoint")
+    def count(batch: DataFrame, bid: int) -> None:
+        fresh = drop_seen(batch.select("event_id", "ts", "action"), f"{out}/seen", bid)
+        deltas = fresh.groupBy(F.window("ts", "1 hour").start.alias("hour_start"), "action").agg(F.count(F.lit(1)).alias("n"))
+        _add_to_totals(deltas, f"{out}/state", HOURLY_COUNTS, ["hour_start", "action"], "n", bid)
+
+    run_available(_stream(spark, source).writeStream.foreachBatch(count), f"{out}/_checkpoint")
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_parts(spark, f"{out}/state", "hour_start timestamp, action string, n bigint")
-    return latest_per_key(parts, ["hour_start", "action"], ["n"])
+    return state_now(spark, f"{out}/state", HOURLY_COUNTS, ["hour_start", "action"])
 
 
 # Access labels ---------------------------------------------------------------------
@@ -173,15 +260,14 @@ def run_holder_changes(spark: SparkSession, source: StreamSource, holders: DataF
     )
     latest = changes.groupBy("customer_id").agg(F.max_by(payload, F.col("seq")).alias("_c")).select("customer_id", "_c.*")
     writer = latest.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_batch_part(df, f"{out}/changes", bid)
+        lambda df, bid: write_state(df, f"{out}/changes", _CHANGE_SCHEMA, ["customer_id"], bid)
     )
     run_available(writer, f"{out}/_checkpoint")
 
 
 def read_holder_snapshot(spark: SparkSession, out: str, holders: DataFrame) -> DataFrame:
     """The holder table with every change merged so far: one row per surviving customer."""
-    log = read_parts(spark, f"{out}/changes", _CHANGE_SCHEMA)
-    latest = latest_per_key(log, ["customer_id"], ["_seq", "_deleted", *HOLDER_VALUES])
+    latest = state_now(spark, f"{out}/changes", _CHANGE_SCHEMA, ["customer_id"])
     base = holders.select("customer_id", *HOLDER_VALUES).withColumn("last_seq", F.lit(None).cast("bigint"))
     return merge_latest(base, latest, "customer_id", HOLDER_VALUES).select("customer_id", *HOLDER_VALUES, "last_seq")
 

@@ -11,6 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 
+#: Every so many micro-batches a state table is written whole, so that its readers can leave out older parts.
+WHOLE_EVERY = 32
+
+SEEN_IDS = "slot bigint, bits binary"
+
+
 @dataclass(frozen=True)
 class StreamSource:
     """Files of one table arriving in ``folder``; ``pattern`` selects the table's files."""
@@ -75,18 +81,52 @@ def latest_per_key(parts: DataFrame, keys: list[str], values: list[str]) -> Data
     )
 
 
-def compact_parts(spark: SparkSession, folder: str, keys: list[str], values: list[str], schema: str, upto: int) -> None:
-    """Fold partitions ``_batch <= upto`` of a per-batch table into one partition ``_batch=upto``.
+def state_before(spark: SparkSession, folder: str, schema: str, keys: list[str], batch_id: int) -> DataFrame:
+    """Latest row per key of a state table as it stood before a micro-batch.
+
+    Reads the parts since the last whole one (see :func:`write_state`), so at most ``WHOLE_EVERY`` parts.
+    """
+    whole = max(batch_id - 1, 0) // WHOLE_EVERY * WHOLE_EVERY
+    parts = read_parts(spark, folder, schema).where(F.col("_batch").between(whole, batch_id - 1))
+    return latest_per_key(parts, keys, [c for c in parts.columns if c not in (*keys, "_batch")])
+
+
+def write_state(changed: DataFrame, folder: str, schema: str, keys: list[str], batch_id: int) -> None:
+    """Write the rows that a micro-batch changed; every ``WHOLE_EVERY`` batches, all other rows with them.
+
+    Batch ids of a stateless stream have no gaps, so a reader knows which part is whole.
+    """
+    if batch_id and batch_id % WHOLE_EVERY == 0:
+        before, same = state_before(changed.sparkSession, folder, schema, keys, batch_id), F.lit(True)
+        for k in keys:
+            same &= before[k].eqNullSafe(F.col(f"_changed.{k}"))
+        changed = changed.unionByName(before.join(changed.select(*keys).alias("_changed"), same, "left_anti"))
+    write_batch_part(changed, folder, batch_id)
+
+
+def state_now(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
+    """Latest row per key of a state table."""
+    last = read_parts(spark, folder, schema).agg(F.max("_batch")).first()[0]
+    return state_before(spark, folder, schema, keys, 0 if last is None else last + 1)
+
+
+def drop_seen(batch: DataFrame, folder: str, batch_id: int, id_col: str = "event_id") -> DataFrame:
+    """Rows of a micro-batch whose id came neither earlier in the stream nor twice in the batch.
 
-    Reads stay exact, since the latest row per key is kept with the batch id of
-    the compaction, and later batches still win. The folded partition is
-    written first; the older partitions are left for the caller to remove once
-    no reader uses them, because this function deletes nothing. Only pass a
-    batch id the stream has already committed: a replay of that batch would
-    overwrite the folded partition.
+    The ids seen so far are kept as bitmaps in the state table ``folder``: one row of 4 KB for 32,768
+    neighbouring ids, however long ago they came. Only the bitmaps that the batch needs are joined. A
+    replayed batch is held against earlier batches only, so it gets the same rows again. Ids are whole
+    numbers and never null.
     """
-    parts = read_parts(spark, folder, schema).where(F.col("_batch") <= upto)
-    latest = latest_per_key(parts, keys, values)
-    staged = f"{folder}/_compacted_{upto}"
-    latest.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(f"{folder}/_batch={upto}")
+    spark = batch.sparkSession
+    slot, bit = F.bitmap_bucket_number(id_col), F.bitmap_bit_position(id_col)
+    stored = state_before(spark, folder, SEEN_IDS, ["slot"], batch_id)
+    came = batch.groupBy(slot.alias("slot")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    known = stored.join(came.select("slot"), "slot", "left_semi")
+    merged = came.unionByName(known).groupBy("slot").agg(F.bitmap_or_agg("bits").alias("bits"))
+    write_state(merged, folder, SEEN_IDS, ["slot"], batch_id)
+
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    seen = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    rows = batch.dropDuplicates([id_col]).withColumn("slot", slot)
+    return rows.join(stored, "slot", "left").where(~seen).select(batch.columns)

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from ledgerframe.operators.changes import merge_changes
 from ledgerframe.operators.ledger import closing_balances, replay_transfers
-from ledgerframe.streaming import jobs
+from ledgerframe.streaming import jobs, runner
 from ledgerframe.streaming.runner import StreamSource
 
 EVENTS = "event_id bigint, user_key bigint, ts timestamp, seq bigint, action string"
@@ -187,18 +187,15 @@ def test_access_and_posts_streams_resume_without_loss_or_repeats(spark, tmp_path
     assert quarantined == [6]
 
 
-def test_compacting_a_state_table_keeps_reads_exact(spark, tmp_path):
-    from ledgerframe.streaming.runner import compact_parts, latest_per_key, read_parts, write_batch_part
-
-    folder = str(tmp_path / "state")
-    schema = "user_key bigint, counter bigint"
-    write_batch_part(spark.createDataFrame([(1, 5), (2, 1)], schema), folder, 0)
-    write_batch_part(spark.createDataFrame([(1, 7)], schema), folder, 1)
-    write_batch_part(spark.createDataFrame([(3, 2)], schema), folder, 2)
-    before = sorted(tuple(r) for r in latest_per_key(read_parts(spark, folder, schema), ["user_key"], ["counter"]).collect())
-    compact_parts(spark, folder, ["user_key"], ["counter"], schema, 1)
-    after = sorted(tuple(r) for r in latest_per_key(read_parts(spark, folder, schema), ["user_key"], ["counter"]).collect())
-    assert before == after == [(1, 7), (2, 1), (3, 2)]
+def test_state_tables_stay_exact_without_their_oldest_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "WHOLE_EVERY", 2)
+    folder, schema, want = str(tmp_path / "state"), "user_key bigint, counter bigint", {}
+    assert runner.state_now(spark, folder, schema, ["user_key"]).count() == 0
+    for bid, rows in enumerate([{1: 5, 2: 1, None: 4}, {1: 7}, {3: 2}, {2: 9, None: 8}, {3: None}]):
+        runner.write_state(spark.createDataFrame(list(rows.items()), schema), folder, schema, ["user_key"], bid)
+        want |= rows
+        assert dict(runner.state_now(spark, folder, schema, ["user_key"]).collect()) == want
+    assert dict(spark.read.parquet(f"{folder}/_batch=4").collect()) == want
 
 
 def test_a_table_in_part_files_streams_like_one_file(spark, data_root, tmp_path):
@@ -211,3 +208,42 @@ def test_a_table_in_part_files_streams_like_one_file(spark, data_root, tmp_path)
         query = read_stream(spark, source, static_schema(spark, source)).writeStream.format("memory").queryName("part_files").trigger(availableNow=True).start()
         query.awaitTermination()
         assert spark.table("part_files").count() == table.count()
+
+
+def test_seen_ids_take_less_state_than_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "WHOLE_EVERY", 2)
+    folder, seen, ids = str(tmp_path / "seen"), set(), [-40_000, -1, 0, 1, 32_768, 32_769, 2**40]
+    for bid, part in enumerate([ids[:4] + list(range(100, 3000)), ids[2:] + [5, 5, 2999], ids + [3000], [7, 5, -1], [7, 8]]):
+        batch = spark.createDataFrame([(i, "x") for i in part], "event_id bigint, other string")
+        for _ in range(2):  # a replayed batch gets the same rows
+            fresh = [r.event_id for r in runner.drop_seen(batch, folder, bid).collect()]
+            assert sorted(fresh) == sorted(set(part) - seen)
+        seen |= set(part)
+    assert runner.state_now(spark, folder, "slot bigint, bits binary", ["slot"]).count() == 5
+
+
+def test_session_activity_equals_a_loop_for_late_events_and_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "WHOLE_EVERY", 2)
+    rnd = random.Random(8)
+    base = dt.datetime(2026, 1, 1)
+    actions = ["increment", "decrement", "convert", "login", "logout", "LOGIN", None]
+    events = [(i, rnd.choice([1, 1, 1, 2, 3]), base + dt.timedelta(hours=rnd.randrange(0, 240)), 1000 - i, rnd.choice(actions)) for i in range(160)]
+    events += [events[3], events[70]]
+    want = {}
+    for user in (1, 2, 3):
+        session = None
+        for e, _, ts, _, action in sorted({r for r in events if r[1] == user}, key=lambda r: (r[2], r[3])):
+            if session is None and action == "login":
+                session = want[e] = [user, ts, None, 0, 0]
+            elif session is not None and action == "logout":
+                session[2], session = ts, None
+            elif session is not None:
+                session[3] += {"increment": 1, "decrement": -1}.get(action, 0)
+                session[4] += action == "convert"
+    source, out = StreamSource(str(tmp_path / "events"), max_files_per_trigger=1), str(tmp_path / "sessions")
+    for part in (events[:100], events[100:150], events[150:]):  # each run goes on where the last one stopped
+        land(spark, part, EVENTS, source.folder, 1)
+        jobs.run_session_activity(spark, source, out)
+    got = jobs.read_session_activity(spark, out).collect()
+    assert len(got) == len(want)
+    assert {r.login_event_id: [r.user_key, r.login_ts, r.logout_ts, r.counter_change, r.n_conversions] for r in got} == want
