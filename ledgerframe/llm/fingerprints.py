@@ -4,7 +4,9 @@ A text is cut into phrases by deterministic coin tossing: each symbol is labelle
 which it differs from the symbol before it, a few times over, until few labels are left; phrases start at
 the labels' local minima. Phrases get names by content and are parsed again. Where a cut falls depends on
 a few symbols nearby only, so a passage is cut alike wherever it stands, but for its edges. The phrases of
-the last level, some 30 characters long, are sketched by their smallest hash in each of BINS bins.
+each level are sketched by their smallest hash in each of the level's bins. Most bins belong to the last
+level, with phrases of some 30 characters. A short text has few of these; there the phrases of the lower
+levels, of some 3 and 10 characters, tell what it shares with others.
 
 Equal texts have equal fingerprints. A null text counts as empty; its fingerprint has no filled bin.
 """
@@ -20,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-#: Bins of a fingerprint; each is written as four hex digits, 0000 when it is empty.
-BINS = 64
-LEVELS = 3
+#: Bins for the phrases of each level; each is written as four hex digits, 0000 when it is empty.
+LEVEL_BINS = (8, 8, 64)
+BINS = sum(LEVEL_BINS)
 #: Texts are parsed together until they have so many characters.
 TOGETHER = 200_000
 #: Rows of which the texts are held as Python strings at once.
@@ -82,10 +84,12 @@ def _sketches(texts: list[str]) -> np.ndarray:
         names = _mix(np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1))
         heads = np.zeros(len(names), bool)
         heads[np.cumsum(lengths[filled]) - lengths[filled]] = True
-        for _ in range(LEVELS):
+        before = 0
+        for bins in LEVEL_BINS:
             names, heads = _parse(names, heads)
-        rows = filled[np.cumsum(heads) - 1]
-        np.minimum.at(smallest, (rows, (names % np.uint64(BINS)).astype(int)), _mix(names + _ODD))
+            rows = filled[np.cumsum(heads) - 1]
+            np.minimum.at(smallest, (rows, before + (names % np.uint64(bins)).astype(int)), _mix(names + _ODD))
+            before += bins
     return np.where(smallest == np.iinfo(np.uint64).max, 0, _mix(smallest) % np.uint64(65535) + np.uint64(1)).astype(">u2")
 
 

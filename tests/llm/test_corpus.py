@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import pandas as pd
 import pytest
 
 from ledgerframe.llm import exact, fingerprints, line_windows, mixing, near_copies, pages, passages, pieces, suffixes, toxicity
@@ -176,6 +177,23 @@ def test_fingerprints():
     assert same == again and alike(same, moved) > 0.9 and alike(same, unlike) < 0.1 and set(empty) == {"0"}
 
 
+def test_short_texts_keep_their_likeness():
+    rng = random.Random(4)
+    texts = [prose(rng, 12)[: rng.randint(24, 40)] for _ in range(60)]
+    edited = [t[: len(t) - len(t) // 4] + u[: len(t) // 4] for t, u in zip(texts, texts[1:] + texts[:1], strict=True)]
+    one, other = (pd.Series(fingerprints.fingerprints(x)) for x in (texts, edited))
+    near, unlike = fingerprints.likeness.func(one, other), fingerprints.likeness.func(one, one.shift(-1, fill_value=one[0]))
+    assert near.min() > 0.1 and near.mean() > 0.4 and unlike.mean() < 0.05
+
+
+def test_fingerprints_of_a_table(docs, nothing, rows):
+    table = docs.unionByName(docs)  # repeated rows
+    got = fingerprints.fingerprint_texts(table.select("doc_id", "text", "kept"), {"text": "fingerprint"}).collect()
+    plain = sorted(2 * fingerprints.fingerprints([r[1] or "" for r in rows]))
+    assert sorted(r.fingerprint for r in got) == plain
+    assert fingerprints.fingerprint_texts(nothing, {"text": "fingerprint"}).count() == 0
+
+
 def test_page_text(spark):
     page = "<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a href=/>Home</a></nav><article><h1>Head &amp; more</h1><p>Some  text {} here<p>and more of it</article><footer>Foot</footer></body></html>"
     made = [(i, page.format(i), "x") for i in range(30)] + [(30, None, "x"), (31, "", "x"), (32, "<p", None)]
