@@ -1,10 +1,11 @@
 """Near-duplicate documents by ProbMinHash over word shingles.
 
-A document is its set of five-word shingles. Every shingle sends arrivals of a Poisson process to random
-registers; a register keeps the shingle that arrived first. Arrivals later than the last register's are not
-drawn. All shingles have the same rate, however often they occur: so the share of equal registers of two
-documents estimates the Jaccard similarity of their sets, also if one repeats passages. Documents that agree in a whole band of
-registers meet in a bucket, and are then compared by the exact Jaccard similarity of their shingle sets.
+A document is its set of five-word shingles, weighted by how often they occur. Every shingle sends arrivals
+of a Poisson process, at the rate of its weight, to random registers; a register keeps the shingle that
+arrived first. Arrivals later than the last register's are not drawn. So the share of equal registers of two
+documents estimates the probability Jaccard similarity of their weighted shingles. Documents that agree in a
+whole band of registers meet in a bucket, and are then compared by the exact Jaccard similarity of their
+shingle sets. The weights stay below HEAVIEST, so a text that repeats passages still meets its copies.
 
 Large buckets are never paired out. First, each document is compared with the first one of its buckets.
 Where a bucket still holds several classes, all documents outside the largest one are compared with the
@@ -28,8 +29,11 @@ from ledgerframe.operators.components import components
 from ledgerframe.session import publish
 
 SHINGLE, SIMILAR = 5, 0.8
-#: A pair of similarity 0.8 meets in one of the bands with a probability of 0.998.
-BANDS, ROWS = 16, 5
+#: A shingle that occurs n times weighs HEAVIEST - (HEAVIEST - 1) / n: 1 if it occurs once.
+HEAVIEST = 1.5
+#: A pair of similarity 0.8 agrees in a register with a probability of 0.8 if all weights are equal and of some
+#: 0.64 if they differ as much as they can. So it meets in one of the bands with a probability of 0.997 or more.
+BANDS, ROWS = 32, 4
 #: Documents that are compared in one group, about.
 BLOCK = 512
 #: Texts are sketched together until they have so many characters.
@@ -56,34 +60,35 @@ def _word_hash(word: str) -> int:
     return known
 
 
-def shingles(text: str) -> np.ndarray:
-    """Hashes of the distinct shingles."""
+def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct shingles, and how often each occurs."""
     words = np.fromiter(map(_word_hash, text.lower().split()), np.uint64)
     size = min(SHINGLE, len(words))
     joined = np.zeros(len(words) - size + 1 if size else 0, np.uint64)
     for i in range(size):
         joined = joined * _ODD + words[i : len(words) - size + 1 + i]
-    return np.unique(_mix(joined))
+    return np.unique(_mix(joined), return_counts=True)
 
 
-def registers(sets: list[np.ndarray], count: int = BANDS * ROWS) -> np.ndarray:
-    """For each set, the element that arrives first at each register; 0 for an empty set."""
-    of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    element = np.concatenate(sets)
+def registers(sets: list[tuple[np.ndarray, np.ndarray]], count: int = BANDS * ROWS) -> np.ndarray:
+    """For each set of elements with their numbers, the element that arrives first at each register; 0 for an empty set."""
+    of = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
+    element = np.concatenate([s for s, _ in sets])
+    weight = HEAVIEST - (HEAVIEST - 1) / np.concatenate([n for _, n in sets])
     first = np.full(len(sets) * count, np.inf)
     winner = np.zeros(len(sets) * count, np.uint64)
     time, turn = np.zeros(len(element)), 0
     while len(element):
         turn += 1
         drawn = _mix(element + np.uint64(turn * int(_ODD) % 2**64))
-        time = time - np.log(((drawn >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
+        time = time - np.log(((drawn >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / weight
         at = of * count + (_mix(drawn) % np.uint64(count)).astype(np.int64)
         np.minimum.at(first, at, time)
         won = first[at] == time
         winner[at[won]] = element[won]
         # Later arrivals of an element count only while some register of its set is still later.
         alive = time < first.reshape(-1, count).max(1)[of]
-        of, element, time = of[alive], element[alive], time[alive]
+        of, element, time, weight = of[alive], element[alive], time[alive], weight[alive]
     return winner.reshape(-1, count)
 
 
@@ -98,7 +103,7 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
                 for row in range(ROWS):
                     keys = _mix(keys * _ODD + bands[:, :, row])
-                out += [k if len(s) else [] for k, s in zip(keys.view(np.int64), sets, strict=True)]
+                out += [k if len(s) else [] for k, (s, _) in zip(keys.view(np.int64), sets, strict=True)]
                 sets, size = [], 0
         yield batch.drop(columns="text").assign(bands=out)
 
@@ -106,7 +111,7 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         # 32 bits a shingle: two sets of a thousand meet by chance in one shingle of 4000 such pairs.
-        yield pd.DataFrame({"node": batch["node"], "shingles": [np.unique(shingles(t).astype(np.uint32)).tobytes() for t in batch["text"]]})
+        yield pd.DataFrame({"node": batch["node"], "shingles": [np.unique(shingles(t)[0].astype(np.uint32)).tobytes() for t in batch["text"]]})
 
 
 def _compare(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -146,6 +146,26 @@ def test_near_copies(spark, docs, nothing, rows):
     assert {r["class_id"] for r in chain.collect()} == {0}
 
 
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    rng, texts = random.Random(12), []
+    for _ in range(25):
+        words = prose(rng, rng.choice([3, 60, 120, 200, 300])).split()
+        for edits in (0, 1, 2, 3, 5):  # from equal to clearly below the threshold
+            text = words[:]
+            for _ in range(edits):
+                text[rng.randrange(len(text))] = prose(rng, 1)
+            texts.append(" ".join(text + text[:20] * rng.choice([0, 0, 9])))
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in (t.split() for t in texts)]
+    want = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if len(one & sets[j]) >= 0.8 * len(one | sets[j]):
+                want = [min(want[i], want[j]) if x in (want[i], want[j]) else x for x in want]
+    got = near_copies.near_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in got.collect()} == dict(enumerate(want))
+    assert 35 < len(set(want)) < 90
+
+
 def test_near_copies_with_repeated_passages(spark):
     rng, made = random.Random(6), []
     for i in range(0, 200, 2):  # pairs that share 86% of their shingles; one text repeats half of them
