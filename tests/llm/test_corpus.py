@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -91,6 +92,32 @@ def test_repeated_strings(docs, nothing, rows):
     assert suffixes.drop_repeated_strings(nothing).count() == 0
 
 
+def test_repeated_strings_with_more_keys_than_a_bit_set_holds(spark, docs, monkeypatch):
+    def cut():
+        return sorted((str(r["doc_id"]), bytes(r["kept"])) for r in suffixes.drop_repeated_strings(docs).collect())
+
+    whole = cut()
+    monkeypatch.setattr(suffixes, "MOST_BITS", 2**15)
+    monkeypatch.setattr(suffixes, "LEAST_KEY_BITS", (2000, 2000, 2000))  # a few keys already fill a set
+    assert cut() == whole
+    monkeypatch.undo()
+    monkeypatch.setattr(suffixes, "MOST_BITS", 2**17)
+    sets = suffixes._bit_sets(spark.range(20_000).selectExpr("id as key", "id as part"), 16)
+    keys = np.arange(200_000, dtype=np.uint64)
+    found = [suffixes._has(s.value, keys[i :: len(sets)]) for i, s in enumerate(sets)]
+    assert len(sets) == 3 and all(f[: 20_000 // 3].all() for f in found)
+    assert sum(f.sum() for f in found) < 20_000 + 0.01 * 180_000
+
+
+def test_repeated_strings_free_their_shuffles(spark, docs):
+    before = spark.conf.get(suffixes.FREE_SHUFFLES)
+    stored = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: sum(stored.getAllFiles().apply(i).getName().startswith("shuffle_") for i in range(stored.getAllFiles().size()))
+    held = shuffles()
+    suffixes._publish(docs.groupBy("text").count(), "texts")
+    assert shuffles() <= held and spark.conf.get(suffixes.FREE_SHUFFLES) == before
+
+
 def test_lines_and_windows(spark, docs, nothing, rows):
     cut = {r["doc_id"]: r for r in passages.drop_repeated_passages(docs).collect()}
     assert cut[3]["n_removed"] == 0 and cut[4]["n_removed"] == len(rows[4][1].split("\n")[0]) + 1 and cut[4]["n_spans"] == 1
